@@ -41,8 +41,10 @@ def table_dir(spark: SparkSession, tables_root: str, name: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be set (on a cluster, a shared file system)."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``, a shared folder on a cluster).
+
+    When the session names none, checkpoints go under the output root, which
+    is itself shared storage.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running this job")
-    return d
+    return d or f"{output_root(spark)}/_checkpoints"

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake import config
 from tickerlake.operators.bars import daily_bars
 from tickerlake.sources import tables
 
@@ -20,10 +19,3 @@ def bars(spark: SparkSession, root: str, start: dt.date | None = None,
     """Clean daily bars of the feed under ``root``, optionally limited to [start, end]."""
     return daily_bars(tables.read_bar_feed(spark, root), start, end)
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the session's checkpoint folder active for ``DataFrame.checkpoint``."""
-    d = config.checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d

@@ -60,13 +60,9 @@ def monthly_return_history(spark: SparkSession, root: str) -> DataFrame:
     return B.monthly_return_history(bars(spark, root))
 
 
-def nearest_close(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    """Nearest close in either direction for every ticker and every calendar day of ``year``."""
-    b = bars(spark, root)
-    first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    targets = b.select("symbol").distinct().select(
-        "symbol", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("target_date"))
-    return B.nearest_close(b, targets)
+def nearest_close(spark: SparkSession, root: str, targets: DataFrame) -> DataFrame:
+    """Nearest close in either direction for each (symbol, target_date) of ``targets``."""
+    return B.nearest_close(bars(spark, root), targets)
 
 
 def reporting_month_bars(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -32,10 +32,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in ``spark.checkpoint.dir``.
+    """Cut the lineage of ``df`` with a reliable checkpoint in the session's checkpoint folder.
 
     Used before overwriting a table that ``df`` was read from: the checkpoint
     files live on the shared checkpoint folder, so losing an executor after
     this point does not lose the data.
     """
+    from tickerlake.config import checkpoint_dir
+
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
