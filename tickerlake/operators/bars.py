@@ -57,7 +57,11 @@ def restrict_feed(feed: DataFrame, start: dt.date | None = None, end: dt.date |
     return out
 
 
-def _latest_delivery(dated_feed: DataFrame, extra: list[str]) -> DataFrame:
+def latest_delivery(dated_feed: DataFrame, extra: list[str]) -> DataFrame:
+    """Keep the preferred delivery of every (symbol, trade_date) of feed rows already dated.
+
+    ``extra`` names source columns carried along with the prices.
+    """
     ordered = dated_feed.withColumn("_single", F.col("feed") == F.lit("single"))
     payload = F.struct(*[F.col(c) for c in PRICE_FIELDS + ["fetched_at"] + extra])
     best = F.max_by(payload, F.struct(*[F.col(c) for c in _DELIVERY_ORDER]))
@@ -77,7 +81,7 @@ def daily_bars(feed: DataFrame, start: dt.date | None = None, end: dt.date | Non
     ``bar_ts``, ``exchange_tz`` and ``feed``.
     """
     extra = ["bar_ts", "exchange_tz", "feed"] if keep_source else []
-    bars = _latest_delivery(restrict_feed(feed, start, end), extra)
+    bars = latest_delivery(restrict_feed(feed, start, end), extra)
     return bars.select(*BAR_COLUMNS, "fetched_at", *extra)
 
 
