@@ -18,7 +18,8 @@ from tickerlake.functions.dates import TRAILING_PERIODS, as_date, trailing_perio
 from tickerlake.functions.numeric import exact_mean, pct_change, round2
 from tickerlake.schemas import PERIOD_FIGURES
 
-_D = F.col("trade_date")
+def _d() -> Column:
+    return F.col("trade_date")
 
 
 def _when(cond: Column, name: str) -> Column:
@@ -29,15 +30,15 @@ def _month_aggs(cond: Column, tag: str) -> list[Column]:
     """Raw aggregates of the bars matching ``cond``, named ``{tag}_*``."""
     return [
         F.count_if(cond).alias(f"{tag}_n"),
-        F.min_by("open", F.when(cond, _D)).alias(f"{tag}_open"),
-        F.max_by("close", F.when(cond, _D)).alias(f"{tag}_close"),
+        F.min_by("open", F.when(cond, _d())).alias(f"{tag}_open"),
+        F.max_by("close", F.when(cond, _d())).alias(f"{tag}_close"),
         F.max(_when(cond, "high")).alias(f"{tag}_high"),
         F.min(_when(cond, "low")).alias(f"{tag}_low"),
         F.sum(_when(cond, "volume")).alias(f"{tag}_volume"),
         exact_mean(_when(cond, "close")).alias(f"{tag}_avg"),
         F.stddev_samp(_when(cond, "close")).alias(f"{tag}_std"),
-        F.min(F.when(cond, _D)).alias(f"{tag}_first"),
-        F.max(F.when(cond, _D)).alias(f"{tag}_last"),
+        F.min(F.when(cond, _d())).alias(f"{tag}_first"),
+        F.max(F.when(cond, _d())).alias(f"{tag}_last"),
     ]
 
 
@@ -62,8 +63,8 @@ def _month_figures(pick) -> list[Column]:
 def _period_aggs(cond: Column, tag: str) -> list[Column]:
     return [
         F.count_if(cond).alias(f"{tag}_n"),
-        F.min_by("close", F.when(cond, _D)).alias(f"{tag}_first"),
-        F.max_by("close", F.when(cond, _D)).alias(f"{tag}_last"),
+        F.min_by("close", F.when(cond, _d())).alias(f"{tag}_first"),
+        F.max_by("close", F.when(cond, _d())).alias(f"{tag}_last"),
         F.max(_when(cond, "high")).alias(f"{tag}_high"),
         F.min(_when(cond, "low")).alias(f"{tag}_low"),
         exact_mean(_when(cond, "close")).alias(f"{tag}_avg"),
@@ -93,8 +94,8 @@ def _period_figures(tag: str, suffix: str = "") -> list[Column]:
 def _quote_aggs() -> list[Column]:
     return [
         F.max("trade_date").alias("last_trade_date"),
-        F.max_by("close", _D).alias("current_price"),
-        F.max_by("volume", _D).alias("current_volume"),
+        F.max_by("close", _d()).alias("current_price"),
+        F.max_by("volume", _d()).alias("current_volume"),
     ]
 
 
@@ -106,8 +107,8 @@ def _month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 def _reporting_month_aggs(as_of: dt.date) -> list[Column]:
     this_month, prev_month = _month_bounds(as_of)
-    this = (_D >= F.lit(this_month)) & (_D <= F.lit(as_of))
-    prev = (_D >= F.lit(prev_month)) & (_D < F.lit(this_month))
+    this = (_d() >= F.lit(this_month)) & (_d() <= F.lit(as_of))
+    prev = (_d() >= F.lit(prev_month)) & (_d() < F.lit(this_month))
     return _month_aggs(this, "_t") + _month_aggs(prev, "_p")
 
 
@@ -131,7 +132,7 @@ def monthly_metrics(bars: DataFrame, as_of: dt.date, min_days: int = 5) -> DataF
     """
     as_of = as_date(as_of)
     _, prev_month = _month_bounds(as_of)
-    recent = bars.filter((_D >= F.lit(prev_month)) & (_D <= F.lit(as_of)))
+    recent = bars.filter((_d() >= F.lit(prev_month)) & (_d() <= F.lit(as_of)))
     agg = recent.groupBy("symbol").agg(*_reporting_month_aggs(as_of))
     pick, has_month = _reporting_month_pick(min_days)
     return agg.filter(has_month).select("symbol", *_month_figures(pick))
@@ -144,7 +145,7 @@ def period_metrics(bars: DataFrame, as_of: dt.date, period: str) -> DataFrame:
     """
     as_of = as_date(as_of)
     start = trailing_period_start(period, as_of)
-    window = bars.filter((_D >= F.lit(start)) & (_D <= F.lit(as_of)))
+    window = bars.filter((_d() >= F.lit(start)) & (_d() <= F.lit(as_of)))
     agg = window.groupBy("symbol").agg(*_period_aggs(F.lit(True), "_q"))
     return agg.select("symbol", *_period_figures("_q"))
 
@@ -152,7 +153,7 @@ def period_metrics(bars: DataFrame, as_of: dt.date, period: str) -> DataFrame:
 def _periods_aggs(as_of: dt.date, periods) -> list[Column]:
     out: list[Column] = []
     for p in periods:
-        cond = _D >= F.lit(trailing_period_start(p, as_of))
+        cond = _d() >= F.lit(trailing_period_start(p, as_of))
         out += _period_aggs(cond, f"_{p}")
     return out
 
@@ -167,7 +168,7 @@ def _periods_figures(periods) -> list[Column]:
 def multi_period_metrics(bars: DataFrame, as_of: dt.date, periods=TRAILING_PERIODS) -> DataFrame:
     """The six period figures for every trailing period at once: one scan, one aggregate."""
     as_of = as_date(as_of)
-    upto = bars.filter(_D <= F.lit(as_of))
+    upto = bars.filter(_d() <= F.lit(as_of))
     agg = upto.groupBy("symbol").agg(*_periods_aggs(as_of, periods))
     return agg.select("symbol", *_periods_figures(periods))
 
@@ -175,7 +176,7 @@ def multi_period_metrics(bars: DataFrame, as_of: dt.date, periods=TRAILING_PERIO
 def latest_quote(bars: DataFrame, as_of: dt.date) -> DataFrame:
     """Close and volume of each ticker's last bar on or before ``as_of`` (NULLs stay)."""
     as_of = as_date(as_of)
-    return (bars.filter(_D <= F.lit(as_of)).groupBy("symbol").agg(*_quote_aggs())
+    return (bars.filter(_d() <= F.lit(as_of)).groupBy("symbol").agg(*_quote_aggs())
             .select("symbol", "last_trade_date", "current_price", "current_volume"))
 
 
@@ -187,7 +188,7 @@ def capture_metrics(bars: DataFrame, as_of: dt.date, min_days: int = 5,
     with a reporting month are returned; ``has_history`` is always true here.
     """
     as_of = as_date(as_of)
-    upto = bars.filter(_D <= F.lit(as_of))
+    upto = bars.filter(_d() <= F.lit(as_of))
     aggs = _reporting_month_aggs(as_of) + _periods_aggs(as_of, periods) + _quote_aggs()
     agg = upto.groupBy("symbol").agg(*aggs)
     pick, has_month = _reporting_month_pick(min_days)
