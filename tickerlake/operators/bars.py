@@ -248,11 +248,13 @@ def stale_tickers(tickers: DataFrame, bars: DataFrame, as_of: dt.date, max_age_d
 def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
     """As-of lookup in both directions: for each (symbol, target_date), the nearest bar with a close.
 
-    Targets and bars are unioned into one date-ordered stream per ticker; the
-    previous bar is carried forward and the next bar carried backward with
-    ``last``/``first(ignorenulls=True)`` windows, and the closer of the two wins
-    (a tie takes the earlier bar). There is no distance limit and no pairing of
-    every target with every bar.
+    Targets and bars are unioned into one date-ordered stream per ticker. The
+    previous bar is carried forward with a running ``last(ignorenulls=True)``
+    in ascending order and the next bar with the same running window in
+    descending order (two sorts, each linear after sorting: a frame running to
+    the end of the partition would be recomputed for every row). The closer
+    of the two wins and a tie takes the earlier bar. There is no distance limit
+    and no pairing of every target with every bar.
     """
     priced = bars.filter(F.col("close").isNotNull()).select(
         "symbol", F.col("trade_date").alias("_d"), F.lit(None).cast("date").alias("target_date"),
@@ -260,12 +262,14 @@ def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
     asks = targets.select(
         "symbol", F.col("target_date").alias("_d"), "target_date",
         F.lit(None).cast("struct<bar_date:date,close:double>").alias("_bar"))
-    # Bars sort before targets of the same day so that a bar on the target date is found both ways.
+    # Bars sort before targets of the same day in both directions, so a bar
+    # on the target date is found both ways.
     stream = priced.withColumn("_t", F.lit(0)).unionByName(asks.withColumn("_t", F.lit(1)))
-    w = Window.partitionBy("symbol").orderBy("_d", "_t")
-    before = F.last("_bar", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("_bar", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    near = (stream.withColumn("_before", before).withColumn("_after", after)
+    running = (Window.unboundedPreceding, Window.currentRow)
+    up = Window.partitionBy("symbol").orderBy("_d", "_t").rowsBetween(*running)
+    down = Window.partitionBy("symbol").orderBy(F.col("_d").desc(), F.col("_t").asc()).rowsBetween(*running)
+    near = (stream.withColumn("_before", F.last("_bar", ignorenulls=True).over(up))
+            .withColumn("_after", F.last("_bar", ignorenulls=True).over(down))
             .filter(F.col("_t") == 1))
     gap_before = F.datediff(F.col("target_date"), F.col("_before.bar_date"))
     gap_after = F.datediff(F.col("_after.bar_date"), F.col("target_date"))
@@ -275,4 +279,3 @@ def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
             .otherwise(F.col("_before")))
     return near.select("symbol", "target_date", pick.getField("bar_date").alias("bar_date"),
                        pick.getField("close").alias("close"))
-

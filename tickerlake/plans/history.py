@@ -37,7 +37,8 @@ def read_snapshot_month(spark: SparkSession, root: str, year: int = 2024, month:
 
 def latest_run_per_date(spark: SparkSession, root: str) -> DataFrame:
     """Archive rows of the last run of each snapshot date."""
-    return H.latest_run_per_date(_archive(spark, root)).select(*_SHOWN)
+    return H.latest_run_per_date(_archive(spark, root)).select(
+        "snapshot_date", "run_ts", "YahooSymbolClean", "current_price", "market_cap")
 
 
 def latest_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
