@@ -81,3 +81,22 @@ def test_nearest_close_ties_take_earlier_bar(spark):
     assert got[("X", dt.date(2024, 1, 7))] == (dt.date(2024, 1, 8), 3.0)
     assert got[("X", dt.date(2023, 12, 1))] == (dt.date(2024, 1, 2), 1.0)
     assert got.get(("Y", dt.date(2024, 1, 3)), (None, None)) == (None, None)
+
+
+def test_nearest_close_repeated_targets_match_brute_force(spark):
+    rows_in = [("X", ts(2024, 1, d, 15), "UTC", float(d), float(d), float(d), float(d), d, "panel", ts(2024, 2, 1))
+               for d in (2, 5, 9, 10, 20)]
+    rows_in.append(("X", ts(2024, 1, 15, 15), "UTC", None, None, None, None, 1, "panel", ts(2024, 2, 1)))
+    bars = B.daily_bars(feed(spark, rows_in))
+    # Most targets repeat one hot date, as a skewed request list would.
+    asked = [("X", dt.date(2024, 1, 15))] * 50 + [("X", dt.date(2024, 1, d)) for d in range(1, 32)] * 2
+    asked += [("Y", dt.date(2024, 1, 3))] * 3
+    targets = spark.createDataFrame(asked, "symbol string, target_date date").repartition(4)
+    got = sorted(tuple(r) for r in B.nearest_close(bars, targets).collect())
+
+    priced = [(r.trade_date, r.close) for r in bars.collect() if r.close is not None]
+    expected = []
+    for sym, day in asked:
+        best = min(((abs((d - day).days), d, c) for d, c in priced), default=None) if sym == "X" else None
+        expected.append((sym, day, best[1] if best else None, best[2] if best else None))
+    assert got == sorted(expected, key=lambda r: (r[0], r[1], r[2] or dt.date.min, r[3] or 0.0))

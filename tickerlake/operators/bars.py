@@ -245,7 +245,7 @@ def stale_tickers(tickers: DataFrame, bars: DataFrame, as_of: dt.date, max_age_d
                     F.datediff(F.lit(as_of), ltd).cast("int").alias("age_days")))
 
 
-def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
+def nearest_close(bars: DataFrame, targets: DataFrame, unique_targets: bool = False) -> DataFrame:
     """As-of lookup in both directions: for each (symbol, target_date), the nearest bar with a close.
 
     Targets and bars are unioned into one date-ordered stream per ticker. The
@@ -255,11 +255,21 @@ def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
     the end of the partition would be recomputed for every row). The closer
     of the two wins and a tie takes the earlier bar. There is no distance limit
     and no pairing of every target with every bar.
+
+    The stream holds each distinct target date once, so a ticker's window
+    partition is bounded by the calendar (one bar and one target per day)
+    however many targets repeat a date. The answers are joined back to every
+    target row; a hot key on that join meets a single answer row, which
+    adaptive skew handling splits without copying data. Unique targets
+    (``unique_targets=True``) skip the distinct and the join back.
     """
     priced = bars.filter(F.col("close").isNotNull()).select(
         "symbol", F.col("trade_date").alias("_d"), F.lit(None).cast("date").alias("target_date"),
         F.struct(F.col("trade_date").alias("bar_date"), F.col("close").alias("close")).alias("_bar"))
-    asks = targets.select(
+    keys = targets.select("symbol", "target_date")
+    if not unique_targets:
+        keys = keys.distinct()
+    asks = keys.select(
         "symbol", F.col("target_date").alias("_d"), "target_date",
         F.lit(None).cast("struct<bar_date:date,close:double>").alias("_bar"))
     # Bars sort before targets of the same day in both directions, so a bar
@@ -277,5 +287,8 @@ def nearest_close(bars: DataFrame, targets: DataFrame) -> DataFrame:
             .when(F.col("_after").isNull(), F.col("_before"))
             .when(gap_after < gap_before, F.col("_after"))
             .otherwise(F.col("_before")))
-    return near.select("symbol", "target_date", pick.getField("bar_date").alias("bar_date"),
-                       pick.getField("close").alias("close"))
+    answers = near.select("symbol", "target_date", pick.getField("bar_date").alias("bar_date"),
+                          pick.getField("close").alias("close"))
+    if unique_targets:
+        return answers
+    return targets.select("symbol", "target_date").join(answers, ["symbol", "target_date"])
