@@ -31,21 +31,31 @@ def master_with_order(spark: SparkSession, root: str) -> DataFrame:
     return tables.with_file_order(tables.read_companies(spark, root))
 
 
-def _capture_parts(spark: SparkSession, root: str, as_of: dt.date):
+def _capture_parts(spark: SparkSession, root: str, as_of: dt.date, daily: DataFrame | None = None):
     as_of = as_date(as_of)
     companies = master_with_order(spark, root)
     requested = M.distinct_tickers(companies)
     start, end = S.history_window(as_of)
-    history = bars(spark, root, start, end).join(
+    if daily is None:
+        window = bars(spark, root, start, end)
+    else:
+        d = F.col("trade_date")
+        window = daily.filter((d >= F.lit(start)) & (d <= F.lit(end)))
+    history = window.join(
         requested.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
     metrics = X.capture_metrics(history, as_of)
     return companies, requested, history, metrics
 
 
-def capture_uncleaned(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The capture before its cleaning, still carrying ``_key`` and ``_matched``."""
+def capture_uncleaned(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                      daily: DataFrame | None = None) -> DataFrame:
+    """The capture before its cleaning, still carrying ``_key`` and ``_matched``.
+
+    ``daily`` is an already ingested bars table covering the capture's history
+    window; without it the bars are ingested from the feed under ``root``.
+    """
     as_of = as_date(as_of)
-    companies, _, _, metrics = _capture_parts(spark, root, as_of)
+    companies, _, _, metrics = _capture_parts(spark, root, as_of, daily)
     profile = snapshot_profile_raw(spark, root, as_of)
     rows = S.capture_metric_rows(metrics, profile, as_of)
     snap = S.join_snapshot(M.with_ticker_key(companies), rows)

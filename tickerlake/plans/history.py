@@ -14,9 +14,10 @@ from tickerlake.operators import snapshot as S
 from tickerlake.operators.cleaning import clean_snapshot
 from tickerlake.operators.universe import latest_capture
 from tickerlake.plans.capture import capture_uncleaned
-from tickerlake.plans.common import DEFAULT_AS_OF
+from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import snapshots as SN
 from tickerlake.sources import tables
+from tickerlake.sources.store import materialize
 
 _SHOWN = ["YahooSymbolClean", "snapshot_date", "run_ts", "current_price", "market_cap"]
 
@@ -73,9 +74,10 @@ def _history_root(spark: SparkSession, root: str, out: str | None) -> str:
     return out or config.table_dir(spark, root, "snapshots")
 
 
-def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str) -> bool:
+def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str,
+                  daily: DataFrame | None = None) -> bool:
     """Capture at ``as_of`` and store it as that date's partition; nothing is written when no ticker has metrics."""
-    raw = capture_uncleaned(spark, root, as_of).persist()
+    raw = capture_uncleaned(spark, root, as_of, daily).persist()
     try:
         if raw.filter(F.col("_matched")).limit(1).count() == 0:
             return False
@@ -124,13 +126,19 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
 
     Each date is one idempotent partition write, so a run stopped midway is
     resumed by running again: dates already stored are not recomputed.
+    The feed is ingested once for the span every missing date reads and that
+    bars table is checkpointed, so the captures share one deduplication of
+    the raw feed instead of repeating it per date.
     Returns rows and tickers with metrics per stored date.
     """
     out = _history_root(spark, root, out)
     done = SN.stored_dates(spark, out)
-    for d in month_ends_between(as_date(first), as_date(last)):
-        if d not in done:
-            store_capture(spark, root, d, out)
+    todo = [d for d in month_ends_between(as_date(first), as_date(last)) if d not in done]
+    if todo:
+        span_start, _ = S.history_window(min(todo))
+        daily = materialize(bars(spark, root, span_start, max(todo)))
+        for d in todo:
+            store_capture(spark, root, d, out, daily)
     hist = SN.read_history(spark, out)
     return hist.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_distinct("ticker").alias("tickers_with_metrics"))
