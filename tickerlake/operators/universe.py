@@ -21,7 +21,7 @@ def latest_capture(history: DataFrame) -> DataFrame:
 
 
 def company_universe(snapshot: DataFrame) -> DataFrame:
-    """One clean row per symbol from a snapshot that carries ``row_no`` (file order).
+    """One clean row per symbol from a snapshot whose ``row_no`` sorts its rows in file order.
 
     Symbol: the trimmed market-data ticker, else the trimmed plain symbol; a
     ticker made only of white space drops the row, as does a row without

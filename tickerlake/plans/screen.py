@@ -21,7 +21,7 @@ from tickerlake.sources.exports import export_csv, export_json, read_csv_export,
 
 def universe(spark: SparkSession, root: str) -> DataFrame:
     """The analysis universe from the latest stored snapshot."""
-    archive = tables.with_file_order(tables.read_snapshot_archive(spark, root))
+    archive = tables.with_file_position(tables.read_snapshot_archive(spark, root))
     return U.company_universe(U.latest_capture(archive))
 
 

@@ -62,3 +62,14 @@ def with_file_order(df: DataFrame, name: str = "row_no") -> DataFrame:
            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row_index"))
            .drop("_file", "_row_index", "_offset"))
     return out.select(name, *[c for c in df.columns])
+
+
+def with_file_position(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add ``name``: the (file path, row index) pair of each row, which sorts rows in file order.
+
+    Enough wherever only the order matters (the first row of a key in file
+    order): unlike :func:`with_file_order` it needs no count per file and no
+    second scan. ``df`` must come straight from a Parquet scan.
+    """
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    return df.select(position.alias(name), *[c for c in df.columns])
