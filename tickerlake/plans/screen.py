@@ -16,6 +16,7 @@ from tickerlake.operators.bars import bars_with_fallback
 from tickerlake.operators.profiles import end_of_day, latest_profiles
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import tables
+from tickerlake.sources.store import materialize
 from tickerlake.sources.exports import export_csv, export_json, read_csv_export, read_json_export
 
 
@@ -93,7 +94,9 @@ def stock_screen(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
     ind = I.latest_indicators(window, as_of, months)
     rec = I.recommendations(ind, _profiles_at(spark, root, as_of))
     rows = chosen.join(rec, "symbol")
-    positions = SC.notional_positions(rows).withColumn("as_of", F.lit(as_of))
+    # The weights read the positions twice (their total, then each row); the
+    # checkpoint (one row per screened symbol) keeps the screen from running twice.
+    positions = materialize(SC.notional_positions(rows).withColumn("as_of", F.lit(as_of)))
     return SC.portfolio_weights(positions, "as_of").select(*SC.SCREEN_COLUMNS)
 
 
