@@ -12,7 +12,7 @@ from tickerlake.operators import performance as PF
 from tickerlake.operators import universe as U
 from tickerlake.plans.common import DEFAULT_AS_OF, DEFAULT_BENCHMARKS, bars
 from tickerlake.plans.screen import universe
-from tickerlake.sources.store import write_table
+from tickerlake.sources.store import materialize, write_table
 
 
 def _period_bars(spark: SparkSession, root: str, as_of: dt.date, period: str) -> DataFrame:
@@ -46,7 +46,9 @@ def performance_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
                        out: str | None = None, **filters) -> DataFrame:
     """Ranked positions; the totals row and benchmark rows are written beside them as side outputs."""
     out = out or config.table_dir(spark, root, "performance")
-    positions = position_returns(spark, root, as_of, period, investment, **filters)
+    # One row per universe ticker, read by the totals and twice by the ranking:
+    # checkpointed so the bars are aggregated once.
+    positions = materialize(position_returns(spark, root, as_of, period, investment, **filters))
     write_table(PF.portfolio_totals(positions), f"{out}/totals")
     write_table(benchmark_returns(spark, root, as_of, period, investment, benchmarks), f"{out}/benchmarks")
     return PF.rank_by_return(positions).select(*PF.POSITION_COLUMNS, "rank")
