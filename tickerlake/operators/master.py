@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import blank_to_null, trim_ws
@@ -60,7 +60,6 @@ def curate_master(companies: DataFrame) -> DataFrame:
                        F.initcap(F.regexp_replace(blank_to_null(opt("industry")), "_", " ")))
     lat, lon = F.col("HQ_Lat"), F.col("HQ_Lon")
     valid_hq = lat.between(-90, 90) & lon.between(-180, 180)
-    first = Window.partitionBy("ticker").orderBy("row_no")
     curated = companies.select(
         "row_no",
         ticker.alias("ticker"),
@@ -75,5 +74,9 @@ def curate_master(companies: DataFrame) -> DataFrame:
         F.when(valid_hq, lat).alias("hq_lat"),
         F.when(valid_hq, lon).alias("hq_lon"),
     ).filter(F.col("ticker").isNotNull())
-    return (curated.withColumn("_rn", F.row_number().over(first))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    # First row of each ticker in file order, as an aggregate that combines
+    # map-side, so a ticker repeated on many rows never gathers them in one task.
+    rest = [c for c in curated.columns if c != "ticker"]
+    first = F.min_by(F.struct(*rest), F.col("row_no"))
+    return curated.groupBy("ticker").agg(first.alias("_first")).select("_first.row_no", "ticker", *[
+        F.col(f"_first.{c}") for c in rest if c != "row_no"])
