@@ -61,10 +61,15 @@ def snapshot_profile(pulls: DataFrame, as_of: dt.date, keep_bad_numbers: bool =
 
 
 def recommendation_changes(pulls: DataFrame) -> DataFrame:
-    """Pulls whose analyst key differs from the ticker's previous pull (empty text counts as missing)."""
+    """Pulls whose analyst key differs from the ticker's previous pull (empty text counts as missing).
+
+    Repeated pulls are collapsed to distinct (symbol, fetched_at, key) before
+    the window: a repeat that differs only in other fields can never be a
+    change, and only three columns are shuffled instead of the whole profile.
+    """
     w = Window.partitionBy("symbol").orderBy("fetched_at")
-    keyed = (pulls.distinct()
-             .select("symbol", "fetched_at", empty_to_null("recommendationKey").alias("new_key"))
+    keyed = (pulls.select("symbol", "fetched_at", empty_to_null("recommendationKey").alias("new_key"))
+             .distinct()
              .withColumn("previous_key", F.lag("new_key").over(w))
              .withColumn("_has_prev", F.lag(F.lit(True)).over(w)))
     return (keyed.filter(F.col("_has_prev") & ~F.col("new_key").eqNullSafe(F.col("previous_key")))
