@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,15 +122,18 @@ def capture_day_gate(spark: SparkSession, root: str, run_date: dt.date = DEFAULT
 
 
 def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1),
-                      last: dt.date = dt.date(2024, 12, 31), out: str | None = None) -> DataFrame:
+                      last: dt.date = dt.date(2024, 12, 31), out: str | None = None,
+                      concurrent_dates: int = 4) -> DataFrame:
     """Store the capture of every month end from ``first``'s month to ``last``'s, skipping stored dates.
 
     Each date is one idempotent partition write, so a run stopped midway is
     resumed by running again: dates already stored are not recomputed.
     The feed is ingested once for the span every missing date reads and that
     bars table is checkpointed, so the captures share one deduplication of
-    the raw feed instead of repeating it per date.
-    Returns rows and tickers with metrics per stored date.
+    the raw feed instead of repeating it per date. Up to ``concurrent_dates``
+    dates are captured at once as separate Spark jobs (each writes only its
+    own partition), which overlaps their planning and fills the cluster when
+    one date's job is small. Returns rows and tickers with metrics per stored date.
     """
     out = _history_root(spark, root, out)
     done = SN.stored_dates(spark, out)
@@ -137,8 +141,10 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
     if todo:
         span_start, _ = S.history_window(min(todo))
         daily = materialize(bars(spark, root, span_start, max(todo)))
-        for d in todo:
-            store_capture(spark, root, d, out, daily)
+        with ThreadPoolExecutor(max_workers=max(1, int(concurrent_dates))) as pool:
+            stored = [pool.submit(store_capture, spark, root, d, out, daily) for d in todo]
+            for job in stored:
+                job.result()
     hist = SN.read_history(spark, out)
     return hist.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_distinct("ticker").alias("tickers_with_metrics"))
