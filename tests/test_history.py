@@ -22,6 +22,8 @@ def test_backfill_resumes_and_matches_direct_captures(spark, sf001):
     out = tempfile.mkdtemp(prefix="backfill-") + "/snapshots"
     first, mid, last = dt.date(2024, 9, 1), dt.date(2024, 10, 31), dt.date(2024, 12, 31)
 
+    # A single capture on a day that is no month end shares the history.
+    history.write_snapshot(spark, sf001, dt.date(2024, 10, 15), out=out)
     # A run that stops after October, then the full run resumes from there.
     history.snapshot_backfill(spark, sf001, first, mid, out=out)
     early = month_ends_between(first, mid)

@@ -137,7 +137,8 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
     """
     out = _history_root(spark, root, out)
     done = SN.stored_dates(spark, out)
-    todo = [d for d in month_ends_between(as_date(first), as_date(last)) if d not in done]
+    dates = month_ends_between(as_date(first), as_date(last))
+    todo = [d for d in dates if d not in done]
     if todo:
         span_start, _ = S.history_window(min(todo))
         daily = materialize(bars(spark, root, span_start, max(todo)))
@@ -145,7 +146,9 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
             stored = [pool.submit(store_capture, spark, root, d, out, daily) for d in todo]
             for job in stored:
                 job.result()
-    hist = SN.read_history(spark, out)
+    # The history may hold other dates (single captures, earlier spans); the
+    # summary covers the month ends of this span only.
+    hist = SN.read_history(spark, out).filter(F.col("snapshot_date").isin(dates))
     return hist.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_distinct("ticker").alias("tickers_with_metrics"))
 
