@@ -24,7 +24,7 @@ so recomputing the touched partitions is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,22 +47,25 @@ def _partition_columns(df: DataFrame, buckets: int) -> DataFrame:
     })
 
 
-def _touched(df: DataFrame) -> DataFrame:
-    return df.select(*PARTITIONS).distinct()
+def _touched(df: DataFrame) -> list[Row]:
+    """The distinct (trade_month, bucket) pairs of ``df``.
+
+    At most one per calendar month times the bucket count, so they are small
+    enough to bring to the driver, where they drive partition pruning.
+    """
+    return df.select(*PARTITIONS).distinct().collect()
 
 
-def _read_partitions(spark: SparkSession, table: str, touched: DataFrame) -> DataFrame | None:
+def _read_partitions(spark: SparkSession, table: str, touched: list[Row]) -> DataFrame | None:
     """Stored rows of the touched partitions only, or None when the table does not exist yet."""
     if not table_exists(spark, table):
         return None
-    # One row per month and bucket, bounded by the calendar times the bucket
-    # count, so the keys are small enough to bring to the driver for pruning.
-    keys = touched.collect()
-    months = sorted({r.trade_month for r in keys})
-    bucket_ids = sorted({r.bucket for r in keys})
+    months = sorted({r.trade_month for r in touched})
+    bucket_ids = sorted({r.bucket for r in touched})
+    keys = spark.createDataFrame([tuple(r) for r in touched], "trade_month string, bucket int")
     stored = (spark.read.parquet(table)
               .filter(F.col("trade_month").isin(months) & F.col("bucket").isin(bucket_ids)))
-    return stored.join(F.broadcast(touched), PARTITIONS, "left_semi")
+    return stored.join(F.broadcast(keys), PARTITIONS, "left_semi")
 
 
 def _write_partitions(df: DataFrame, table: str) -> None:
@@ -70,12 +73,12 @@ def _write_partitions(df: DataFrame, table: str) -> None:
      .partitionBy(*PARTITIONS).parquet(table))
 
 
-def merge_feed_batch(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_feed_batch(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> list[Row]:
     """Merge raw feed rows into the bars table at ``table``; returns the touched partitions."""
     spark = batch.sparkSession
     incoming = _partition_columns(B.with_trade_date(batch).select(*BAR_FEED.fieldNames(), "trade_date"), buckets)
-    touched = materialize(_touched(incoming))
-    if touched.limit(1).count() == 0:
+    touched = _touched(incoming)
+    if not touched:
         return touched
     stored = _read_partitions(spark, table, touched)
     rows = incoming.select(*_STORED, *PARTITIONS)
@@ -103,10 +106,10 @@ def monthly_ohlcv(bars: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("bars")))
 
 
-def refresh_monthly(spark: SparkSession, bars_table: str, monthly_table: str, touched: DataFrame,
+def refresh_monthly(spark: SparkSession, bars_table: str, monthly_table: str, touched: list[Row],
                     buckets: int = DEFAULT_BUCKETS) -> None:
     """Recompute the monthly rows of the touched partitions from the merged bars table."""
-    if touched.limit(1).count() == 0:
+    if not touched:
         return
     bars = _read_partitions(spark, bars_table, touched)
     monthly = monthly_ohlcv(bars).withColumns({
