@@ -100,3 +100,8 @@ def test_nearest_close_repeated_targets_match_brute_force(spark):
         best = min(((abs((d - day).days), d, c) for d, c in priced), default=None) if sym == "X" else None
         expected.append((sym, day, best[1] if best else None, best[2] if best else None))
     assert got == sorted(expected, key=lambda r: (r[0], r[1], r[2] or dt.date.min, r[3] or 0.0))
+
+    # Targets with a missing symbol or date still get one row each.
+    odd = spark.createDataFrame(asked[:3] + [(None, dt.date(2024, 1, 3)), ("X", None), ("X", None)],
+                                "symbol string, target_date date")
+    assert B.nearest_close(bars, odd).count() == 6

@@ -291,4 +291,8 @@ def nearest_close(bars: DataFrame, targets: DataFrame, unique_targets: bool = Fa
                           pick.getField("close").alias("close"))
     if unique_targets:
         return answers
-    return targets.select("symbol", "target_date").join(answers, ["symbol", "target_date"])
+    # Null-safe keys, so a target with a missing symbol or date keeps its row.
+    found = answers.select(F.col("symbol").alias("_s"), F.col("target_date").alias("_t"), "bar_date", "close")
+    same = F.col("symbol").eqNullSafe(F.col("_s")) & F.col("target_date").eqNullSafe(F.col("_t"))
+    return (targets.select("symbol", "target_date").join(found, same)
+            .select("symbol", "target_date", "bar_date", "close"))
