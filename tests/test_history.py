@@ -42,3 +42,16 @@ def test_backfill_resumes_and_matches_direct_captures(spark, sf001):
         assert got[d] == (n_master, summary_row.tickers_with_metrics)
         stored = SN.read_snapshot_date(spark, out, d).select(*direct.columns)
         assert rows(stored.collect()) == rows(direct.collect())
+
+
+def test_day_gate_stores_only_on_the_last_weekday(spark, sf001):
+    out = tempfile.mkdtemp(prefix="gate-") + "/snapshots"
+    skipped = history.capture_day_gate(spark, sf001, dt.date(2024, 11, 28), out=out).collect()
+    assert [tuple(r) for r in skipped] == [(False, None, None, None, None)]
+    assert not glob.glob(os.path.join(out, "**", "*.parquet"), recursive=True)
+
+    month_end = dt.date(2024, 11, 29)
+    saved = history.capture_day_gate(spark, sf001, month_end, out=out).collect()
+    expected = capture.capture_summary(spark, sf001, month_end).first()
+    assert [tuple(r) for r in saved] == [(True, *expected)]
+    assert _files(out, month_end)

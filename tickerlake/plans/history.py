@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import config
@@ -76,14 +76,18 @@ def _history_root(spark: SparkSession, root: str, out: str | None) -> str:
 
 
 def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str,
-                  daily: DataFrame | None = None) -> bool:
-    """Capture at ``as_of`` and store it as that date's partition; nothing is written when no ticker has metrics."""
+                  daily: DataFrame | None = None) -> Row:
+    """Capture at ``as_of`` and store it as that date's partition; nothing is written when no ticker has metrics.
+
+    Returns the capture's summary row (records, tickers requested, with
+    metrics, failed), taken from the same capture that is stored.
+    """
     raw = capture_uncleaned(spark, root, as_of, daily).persist()
     try:
-        if raw.filter(F.col("_matched")).limit(1).count() == 0:
-            return False
-        SN.write_snapshot(clean_snapshot(raw.drop("_key", "_matched")), out, as_of)
-        return True
+        summary = S.capture_summary(raw).first()
+        if summary.tickers_with_metrics:
+            SN.write_snapshot(clean_snapshot(raw.drop("_key", "_matched")), out, as_of)
+        return summary
     finally:
         raw.unpersist()
 
@@ -116,9 +120,8 @@ def capture_day_gate(spark: SparkSession, root: str, run_date: dt.date = DEFAULT
     if run_date != last_weekday_of_month_py(run_date.year, run_date.month):
         return spark.createDataFrame([(False, None, None, None, None)], schema)
     out = _history_root(spark, root, out)
-    store_capture(spark, root, run_date, out)
-    summary = S.capture_summary(capture_uncleaned(spark, root, run_date))
-    return summary.select(F.lit(True).alias("saved"), "*")
+    summary = store_capture(spark, root, run_date, out)
+    return spark.createDataFrame([(True, *summary)], schema)
 
 
 def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1),
