@@ -28,7 +28,7 @@ INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that a following element of the same kind ends.
 SELF_CLOSING = set("p li dt dd tr td th option".split())
-PATH, WORDS, HIDDEN, PAGES, EPOCHS = 96, 32, 16, 600, 12
+PATH, WORDS, HIDDEN, PAGES, EPOCHS = 256, 32, 16, 800, 10
 
 
 def blocks(page: str | None) -> list[tuple[str, tuple[str, ...]]]:
@@ -189,7 +189,8 @@ class BlockLabeller:
         """Adam on the cross entropy of all blocks."""
         draw, step = np.random.default_rng(seed), 0
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for _ in range(EPOCHS):
+        for epoch in range(EPOCHS):
+            rate = 0.01 * (1 - epoch / EPOCHS)
             for rows in np.array_split(draw.permutation(len(pages)), max(1, len(pages) // 16)):
                 x, mask = self._batch([pages[r] for r in rows])
                 # The words of some blocks are hidden, so that the tag path and the context must do as well.
@@ -207,7 +208,7 @@ class BlockLabeller:
                 for w, g, a, b in zip(self.weights, gradients, first, second):
                     a += 0.1 * (g - a)
                     b += 0.001 * (g * g - b)
-                    w -= 0.01 * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
+                    w -= rate * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
         return self
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
