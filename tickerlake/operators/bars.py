@@ -283,7 +283,8 @@ def nearest_close(bars: DataFrame, targets: DataFrame, unique_targets: bool = Fa
             .filter(F.col("_t") == 1))
     gap_before = F.datediff(F.col("target_date"), F.col("_before.bar_date"))
     gap_after = F.datediff(F.col("_after.bar_date"), F.col("target_date"))
-    pick = (F.when(F.col("_before").isNull(), F.col("_after"))
+    pick = (F.when(F.col("target_date").isNull(), F.lit(None))
+            .when(F.col("_before").isNull(), F.col("_after"))
             .when(F.col("_after").isNull(), F.col("_before"))
             .when(gap_after < gap_before, F.col("_after"))
             .otherwise(F.col("_before")))

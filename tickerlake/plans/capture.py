@@ -140,11 +140,14 @@ def latest_profiles(spark: SparkSession, root: str, as_of: dt.datetime | None =
 
     The table is merged with the new pulls by symbol (the later ``fetched_at``
     wins), checkpointed to cut its lineage and then rewritten, so reruns and
-    replays of the same pulls leave it unchanged.
+    replays of the same pulls leave it unchanged. With ``as_of`` the answer is the
+    state at that time, from the pulls alone; the table is neither read nor changed.
     """
+    if as_of is not None:
+        return P.latest_profiles(tables.read_profile_pulls(spark, root), as_of)
     out = out or config.table_dir(spark, root, "profiles")
     pulls = tables.read_profile_pulls(spark, root)
-    latest = P.latest_profiles(pulls, as_of)
+    latest = P.latest_profiles(pulls)
     if table_exists(spark, out):
         current = spark.read.schema(pulls.schema).parquet(out)
         latest = materialize(P.latest_profiles(current.unionByName(latest)))

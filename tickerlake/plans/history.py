@@ -77,7 +77,7 @@ def _history_root(spark: SparkSession, root: str, out: str | None) -> str:
 
 def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str,
                   daily: DataFrame | None = None) -> Row:
-    """Capture at ``as_of`` and store it as that date's partition; nothing is written when no ticker has metrics.
+    """Capture at ``as_of`` and store it as that date's partition, also when no ticker has metrics.
 
     Returns the capture's summary row (records, tickers requested, with
     metrics, failed), taken from the same capture that is stored.
@@ -85,8 +85,7 @@ def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str,
     raw = capture_uncleaned(spark, root, as_of, daily).persist()
     try:
         summary = S.capture_summary(raw).first()
-        if summary.tickers_with_metrics:
-            SN.write_snapshot(clean_snapshot(raw.drop("_key", "_matched")), out, as_of)
+        SN.write_snapshot(clean_snapshot(raw.drop("_key", "_matched")), out, as_of)
         return summary
     finally:
         raw.unpersist()
@@ -111,7 +110,7 @@ def archive_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
     return SN.read_archive(spark, out).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def capture_day_gate(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_AS_OF,
+def capture_day_gate(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 11, 29),
                      out: str | None = None) -> DataFrame:
     """The daily scheduled run: store a snapshot only on the last weekday of the month."""
     run_date = as_date(run_date)
