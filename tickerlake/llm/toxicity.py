@@ -26,7 +26,9 @@ MAX_TERMS = 4_096
 #: Chi-squared value with one degree of freedom that a word must reach (p < 0.001).
 MIN_CHI2 = 10.83
 NEIGHBOURS = 15
+#: Examples whose postings share one bound.
 BLOCK = 64
+FIRST_BLOCKS = 8
 
 
 def _word_counts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,37 +75,53 @@ class NearestExamples:
         entries = sorted(k for k in examples if k[0])
         self.number = np.array([examples[k][0] for k in entries], dtype=float)
         self.toxic = np.array([examples[k][1] for k in entries], dtype=float)
-        blocks = -(-len(entries) // BLOCK)
-        self.maxima = np.zeros((len(vectors.terms), blocks), dtype=np.float64)
-        postings: dict[tuple[int, int], list] = {}
-        for i, (terms, counts) in enumerate(entries):
-            for t, w in zip(terms, vectors.weigh(terms, counts)):
-                postings.setdefault((t, i // BLOCK), []).append((i % BLOCK, w))
-                self.maxima[t, i // BLOCK] = max(self.maxima[t, i // BLOCK], w)
-        self.postings = {k: (np.array([i for i, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-
-    def nearest(self, terms, counts) -> list[tuple[float, int]]:
-        """(cosine, entry) of the entries that hold the nearest examples, ties included, best first."""
-        weight = self.vectors.weigh(terms, counts)
-        bound = weight @ self.maxima[list(terms)]
-        found: list[tuple[float, int]] = []
-        floor = 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or bound[block] < floor - 1e-9:
-                break
-            score = np.zeros(BLOCK)
-            for t, w in zip(terms, weight):
-                if (t, block) in self.postings:
-                    at, values = self.postings[t, block]
-                    score[at] += w * values
-            found += [(score[i], int(block) * BLOCK + int(i)) for i in np.flatnonzero(score > 0)]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            reached = np.cumsum([self.number[i] for _, i in found])
-            last = int(np.searchsorted(reached, NEIGHBOURS))
-            if last < len(found):
-                floor = found[last][0]
-                found = [x for x in found if x[0] >= floor - 1e-9]
-        return found
+        self.blocks = -(-len(entries) // BLOCK)
+        sizes = [len(terms) for terms, _ in entries]
+        term = np.array([t for terms, _ in entries for t in terms], dtype=np.int64)
+        entry = np.repeat(np.arange(len(entries)), sizes)
+        weight = np.concatenate([np.zeros(0), *(vectors.weigh(*e) for e in entries)])
+        cell = term * self.blocks + entry // BLOCK
+        order = np.argsort(cell, kind="stable")
+        self.entry, self.weight = entry[order], weight[order]
+        # Where the postings of every term and block begin, and the largest weight among them.
+        self.edges = np.searchsorted(cell[order], np.arange(len(vectors.terms) * self.blocks + 1))
+        self.maxima = np.zeros((len(vectors.terms), self.blocks))
+        np.maximum.at(self.maxima.reshape(-1), cell, weight)
+
+    def _cosines(self, terms: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(entries, cosines) of the entries in ``blocks`` that share a term with the query."""
+        cell = (terms[:, None] * self.blocks + blocks).reshape(-1)
+        first = self.edges[cell]
+        n = self.edges[cell + 1] - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        score = np.bincount(self.entry[at], self.weight[at] * np.repeat(np.repeat(weight, len(blocks)), n))
+        found = np.flatnonzero(score)
+        return found, score[found]
+
+    def nearest(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
+        """(entries, cosines) of the entries that hold the nearest examples, ties included.
+
+        The blocks with the highest bounds are read first; of the others only those that can still reach the floor they set.
+        """
+        weight, terms = self.vectors.weigh(terms, counts), np.array(terms)
+        bound = weight @ self.maxima[terms]
+        order = np.argsort(-bound, kind="stable")
+        found, score = self._cosines(terms, weight, order[:FIRST_BLOCKS])
+        floor = self._floor(found, score)
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(bound[rest] > 0) & (bound[rest] >= floor - 1e-9)]
+        if len(rest):
+            more, more_score = self._cosines(terms, weight, rest)
+            found, score = np.append(found, more), np.append(score, more_score)
+            floor = self._floor(found, score)
+        near = score >= floor - 1e-9
+        return found[near], score[near]
+
+    def _floor(self, found: np.ndarray, score: np.ndarray) -> float:
+        """Cosine of the last of the nearest examples; 0 while there are fewer."""
+        order = np.argsort(-score, kind="stable")
+        last = int(np.searchsorted(np.cumsum(self.number[found[order]]), NEIGHBOURS))
+        return float(score[order[last]]) if last < len(order) else 0.0
 
     def score(self, terms, counts) -> tuple[float, int]:
         """(score, neighbours voting): toxic share of the neighbours weighted by cosine, with one vote for the base rate."""
@@ -112,10 +130,9 @@ class NearestExamples:
         if (terms, counts) not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            near = self.nearest(terms, counts)
-            votes = sum(s * self.number[i] for s, i in near)
-            toxic = sum(s * self.toxic[i] for s, i in near)
-            self.known[terms, counts] = ((toxic + self.base) / (votes + 1), int(sum(self.number[i] for _, i in near)))
+            near, cosine = self.nearest(terms, counts)
+            score = (cosine @ self.toxic[near] + self.base) / (cosine @ self.number[near] + 1)
+            self.known[terms, counts] = (float(score), int(self.number[near].sum()))
         return self.known[terms, counts]
 
 
