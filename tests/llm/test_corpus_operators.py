@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tickerlake.llm import decontamination, licences, main_text, near_duplicates, packing, repeated_passages, secret_scan, token_store, top_k, toxicity
+from tickerlake.llm import decontamination, licences, main_text, near_duplicates, packing, repeated_passages, secret_scan, token_store, tokens, top_k, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -107,6 +107,15 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    texts = ["", " \n\t", "It's  a test,\n\nisn't it?", "\u00dcber\u2003\u039f\u0394\u039f\u03a3 e\u0301 \u0301x 2024", "<|endoftext|> a<|endoftext|>b", "x" * 5000, "a\x1cb\x85c\r\nd", "\u4f60\u597d \U0001f600!"]
+    for file in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [x.tolist() for x in encoder.encode(texts)] == want
+        assert [x.tolist() for x in encoder.encode(texts)] == want
+
+
 def test_any_id_is_read_without_the_others():
     ids = np.random.default_rng(4).integers(0, 49408, 5000)
     at = np.array([4999, 0, 64, 63, 1234])

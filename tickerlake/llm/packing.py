@@ -54,7 +54,7 @@ def _pieces(tokenizer: str, capacity: int):
         for part, encoded in encode_texts(batches, tokenizer):
             rows = []
             for key, ids in zip(part["doc_id"].to_pylist(), encoded):
-                ids = np.array([*ids, END_ID], dtype="<u4")
+                ids = np.append(ids, np.array([END_ID], "<u4"))
                 rows += [(key, k, a, len(ids[a:a + capacity]), zlib.crc32(ids[a:a + capacity].tobytes()))
                          for k, a in enumerate(range(0, len(ids), capacity))]
             columns = zip(*rows)

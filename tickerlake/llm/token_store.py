@@ -73,7 +73,8 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str) -> None:
         shard = TaskContext.get().partitionId()
         for block, (part, encoded) in enumerate(encode_texts(batches, tokenizer)):
             sizes = np.array([len(e) + 1 for e in encoded])
-            ids = np.concatenate([np.array([*e, END_ID], dtype=np.uint32) for e in encoded])
+            end = np.array([END_ID], dtype=np.uint32)
+            ids = np.concatenate([x for e in encoded for x in (e, end)])
             row = {"shard": shard, "block": block, "n_tokens": len(ids), "doc_ids": part["doc_id"].to_pylist(),
                    "doc_starts": (np.cumsum(sizes) - sizes).tolist()}
             row |= dict(zip(("chunks", "bitmaps", "ranks"), encode_ids(ids)))

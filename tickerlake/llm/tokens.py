@@ -2,25 +2,58 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 
 from tickerlake.llm.words import slices
 
+#: Characters of words whose ids are remembered before the memory starts anew.
+REMEMBERED_CHARS = 6_000_000
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+class TextEncoder:
+    """Token ids of texts.
+
+    Where a tokenizer drops white space, the ids of a text are those of its words
+    one after another, so every distinct word is encoded once and remembered.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+        whole, *words = self._encode(["a  b \nc", "a", "b", "c"])
+        self.by_word = whole == b"".join(words)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.frombuffer(x, "<u4") for x in self._encode(texts)]
+        words = [t.replace("\n", " ").split(" ") for t in texts]
+        if self.chars > REMEMBERED_CHARS:
+            self.known, self.chars = {}, 0
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        self.chars += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
+
+
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
-def encode_texts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[list[int]]]]:
+def encode_texts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of the batches with the token ids of their ``text``; a null text has none."""
-    tokenizer = load_tokenizer(path)
+    encoder = load_encoder(path)
     for batch in batches:
         for part in slices(batch):
-            texts = [t or "" for t in part["text"].to_pylist()]
-            yield part, [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            yield part, encoder.encode([t or "" for t in part["text"].to_pylist()])
