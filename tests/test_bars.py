@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tickerlake.functions.numeric import exact_mean
 from tickerlake.operators import bars as B
 from tickerlake.schemas import BAR_FEED
 
@@ -105,3 +106,17 @@ def test_nearest_close_repeated_targets_match_brute_force(spark):
     odd = spark.createDataFrame(asked[:3] + [(None, dt.date(2024, 1, 3)), ("X", None), ("X", None)],
                                 "symbol string, target_date date")
     assert B.nearest_close(bars, odd).count() == 6
+
+
+def test_last_bars_equal_the_last_daily_bars(spark):
+    end = dt.date(2100, 1, 1)
+    want = {}
+    for r in sorted(B.daily_bars(feed(spark)).collect(), key=lambda r: r.trade_date):
+        want[r.symbol] = (r.trade_date, r.close, r.volume)
+    assert {r.symbol: (r.trade_date, r.close, r.volume) for r in B.last_bars(feed(spark), end).collect()} == want
+
+
+def test_mean_has_no_largest_value(spark):
+    rows = [("a", 1e15), ("a", 3e15), ("b", float("inf")), ("b", 1.0), ("c", 0.123456789), ("c", 0.123456787), ("d", None), ("e", 2.0), ("e", None)]
+    got = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_mean("x").alias("m")).collect()
+    assert {r.k: r.m for r in got} == {"a": 2e15, "b": float("inf"), "c": 0.123456788, "d": None, "e": 2.0}

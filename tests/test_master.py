@@ -16,7 +16,8 @@ ROWS = [
     (3, None, None, "No ticker", None, None, None, None, None, None, None),
     (4, "GAMMA", None, "", "NYSE", " canada ", "earth_observation", "", None, 45.0, -75.0),
     (5, "BETA", None, "Beta again", None, None, None, None, None, 1.0, 1.0),
-] + [(6 + i, "HOT", None, f"Hot {i}", "X", "x", "hot_topic", None, None, 0.0, 0.0) for i in range(40)]
+] + [(6 + i, "HOT", None, f"Hot {i}", "X", "x", "hot_topic", None, None, 0.0, 0.0) for i in range(40)] + [
+    (46, "BRK.B.US", None, "Two dots", "X", "uk", None, None, None, None, 1.0)]
 
 
 def _blank(v):
@@ -32,14 +33,15 @@ def _expected(rows):
         ticker = _blank(r[1]) or _blank(r[2])
         if ticker is None or ticker in out:
             continue
-        base, _, suffix = ticker.partition(".")
+        base, suffix = ticker.rsplit(".", 1) if "." in ticker else (ticker, None)
         industry = _blank(r[6])
         label = _blank(r[7]) or (industry.replace("_", " ").title() if industry else None)
         country = _blank(r[5])
-        valid = r[9] is not None and r[10] is not None and -90 <= r[9] <= 90 and -180 <= r[10] <= 180
-        out[ticker] = (r[0], ticker, base, suffix or None, _blank(r[3]), _blank(r[4]),
-                       country.title() if country else None, industry, label, _blank(r[8]),
-                       r[9] if valid else None, r[10] if valid else None)
+        located = [(x[9], x[10]) for x in rows if (_blank(x[1]) or _blank(x[2])) == ticker and None not in (x[9], x[10])
+                   and -90 <= x[9] <= 90 and -180 <= x[10] <= 180]
+        out[ticker] = (r[0], ticker, base, suffix, _blank(r[3]), _blank(r[4]),
+                       None if not country else country.upper() if len(country) <= 3 else country.title(), industry, label, _blank(r[8]),
+                       *(located[0] if located else (None, None)))
     return sorted(out.values())
 
 
@@ -47,4 +49,5 @@ def test_curation_matches_brute_force(spark):
     companies = spark.createDataFrame(ROWS, COLUMNS).repartition(3)
     got = sorted(tuple(r) for r in M.curate_master(companies).collect())
     assert got == _expected(ROWS)
-    assert [r[1] for r in got] == ["ACME.L", "BETA", "GAMMA", "HOT"]
+    assert [r[1] for r in got] == ["ACME.L", "BETA", "GAMMA", "HOT", "BRK.B.US"]
+    assert [(r[2], r[3], r[6], r[10]) for r in got if r[1] in ("BETA", "BRK.B.US")] == [("BETA", None, "USA", 1.0), ("BRK.B", "US", "UK", None)]

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from test_bars import FEED, feed, ts
 
 from tickerlake.operators import bars as B
@@ -22,10 +24,34 @@ def test_merge_in_any_split_equals_batch(spark):
     expected = table_rows(B.daily_bars(feed(spark)))
     # Newest deliveries first, so the older correction arrives late.
     for part in (FEED[2:3], FEED[5:], FEED[:2], FEED[3:5]):
-        S.merge_feed_batch(feed(spark, part), table, buckets=4)
+        S.append_feed_batch(feed(spark, part), table)
     assert table_rows(S.read_bars(spark, table)) == expected
-    S.merge_feed_batch(feed(spark, FEED[:2]), table, buckets=4)
+    S.append_feed_batch(feed(spark, FEED[:2]), table)
     assert table_rows(S.read_bars(spark, table)) == expected
+    S.compact_bars(spark, table, table + "_compact")
+    assert table_rows(S.read_bars(spark, table + "_compact")) == expected
+
+
+def test_batch_broken_off_midway_is_replayed_without_loss(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="stream-crash-")
+    landing, table, monthly, checkpoint = (os.path.join(folder, n) for n in ("landing", "bars", "monthly", "checkpoint"))
+
+    def run():
+        query = S.monthly_bar_stream(S.feed_stream(spark, landing), table, monthly, checkpoint)
+        query.awaitTermination()
+
+    feed(spark, FEED[:3]).write.mode("append").parquet(landing)
+    run()
+    feed(spark, FEED[3:]).write.mode("append").parquet(landing)
+    with monkeypatch.context() as patch:
+        # The bars are stored, then the batch dies before its months are.
+        patch.setattr(S, "refresh_monthly", lambda *a: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    bars = B.daily_bars(feed(spark))
+    assert table_rows(S.read_bars(spark, table)) == table_rows(bars)
+    assert table_rows(S.read_monthly(spark, monthly)) == table_rows(S.monthly_ohlcv(bars))
 
 
 def test_stream_with_restart(spark, sf001):

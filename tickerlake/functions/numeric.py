@@ -73,12 +73,14 @@ def null_sentinel(text: Column | str) -> Column:
 
 
 def exact_mean(x: Column | str) -> Column:
-    """Mean of non-null values summed exactly (as DECIMAL) before one division.
+    """Mean of non-null values, summed exactly (as DECIMAL to the twelfth digit) before one division.
 
     A floating sum depends on the order rows arrive in; summing prices as
     decimals makes the mean independent of partitioning, so a value rounded to
-    cents afterwards is stable across runs and engines.
+    cents afterwards is stable across runs and engines. Values of 1e15 and more,
+    infinities among them, have no such decimal; with one of them the plain mean is taken.
     """
     x = _col(x)
-    total = F.sum(x.cast("decimal(20,6)")).cast("double")
-    return F.try_divide(total, F.count(x).cast("double"))
+    fits = F.abs(x) < 1e15
+    total = F.sum(F.when(fits, x).try_cast("decimal(28,12)")).cast("double")
+    return F.when(F.bool_and(fits), F.try_divide(total, F.count(x).cast("double"))).otherwise(F.avg(x))

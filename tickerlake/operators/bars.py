@@ -69,6 +69,13 @@ def latest_delivery(dated_feed: DataFrame, extra: list[str]) -> DataFrame:
             .select("symbol", "trade_date", "_bar.*"))
 
 
+def last_bars(feed: DataFrame, end: dt.date) -> DataFrame:
+    """Each ticker's last bar on or before ``end``, in its preferred delivery: one aggregate per ticker on the raw feed."""
+    dated = restrict_feed(feed, end=end).withColumn("_single", F.col("feed") == F.lit("single"))
+    best = F.max_by(F.struct("trade_date", *PRICE_FIELDS), F.struct("trade_date", *_DELIVERY_ORDER))
+    return dated.groupBy("symbol").agg(best.alias("_bar")).select("symbol", "_bar.*")
+
+
 def daily_bars(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                keep_source: bool = False) -> DataFrame:
     """One bar per (symbol, exchange-local trade_date): the latest delivery.

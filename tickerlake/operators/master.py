@@ -45,9 +45,9 @@ def curate_master(companies: DataFrame) -> DataFrame:
     market-data ticker, else the trimmed plain symbol; rows without one are
     dropped, and a repeated ticker keeps its first row in file order. Names,
     countries and labels are trimmed (empty becomes NULL); the country is put
-    in title case; the industry label is ``main_industry``, else the snake_case
+    in title case, a code of up to three letters in capitals; the industry label is ``main_industry``, else the snake_case
     ``industry`` spelled as words; the exchange suffix of the ticker is split
-    out; headquarters are kept only as a valid latitude/longitude pair.
+    out at its last dot; headquarters are the ticker's first valid latitude/longitude pair.
     """
     cols = set(companies.columns)
 
@@ -58,25 +58,26 @@ def curate_master(companies: DataFrame) -> DataFrame:
     suffix = F.when(ticker.contains("."), F.substring_index(ticker, ".", -1))
     label = F.coalesce(blank_to_null(opt("main_industry")),
                        F.initcap(F.regexp_replace(blank_to_null(opt("industry")), "_", " ")))
+    country = blank_to_null(opt("country"))
     lat, lon = F.col("HQ_Lat"), F.col("HQ_Lon")
     valid_hq = lat.between(-90, 90) & lon.between(-180, 180)
     curated = companies.select(
         "row_no",
         ticker.alias("ticker"),
-        F.when(suffix.isNotNull(), F.substring_index(ticker, ".", 1)).otherwise(ticker).alias("base_symbol"),
+        F.regexp_replace(ticker, r"\.[^.]*$", "").alias("base_symbol"),
         suffix.alias("exchange_suffix"),
         blank_to_null(opt("companyName")).alias("company_name"),
         blank_to_null(opt("exchange_code")).alias("exchange"),
-        F.initcap(blank_to_null(opt("country"))).alias("country"),
+        F.when(F.length(country) <= 3, F.upper(country)).otherwise(F.initcap(country)).alias("country"),
         blank_to_null(opt("industry")).alias("industry"),
         label.alias("main_industry"),
         blank_to_null(opt("sub_industry")).alias("sub_industry"),
-        F.when(valid_hq, lat).alias("hq_lat"),
-        F.when(valid_hq, lon).alias("hq_lon"),
+        F.when(valid_hq, F.struct(lat.alias("hq_lat"), lon.alias("hq_lon"))).alias("hq"),
     ).filter(F.col("ticker").isNotNull())
     # First row of each ticker in file order, as an aggregate that combines
     # map-side, so a ticker repeated on many rows never gathers them in one task.
-    rest = [c for c in curated.columns if c != "ticker"]
+    rest = [c for c in curated.columns if c not in ("ticker", "hq")]
     first = F.min_by(F.struct(*rest), F.col("row_no"))
-    return curated.groupBy("ticker").agg(first.alias("_first")).select("_first.row_no", "ticker", *[
-        F.col(f"_first.{c}") for c in rest if c != "row_no"])
+    located = F.min_by("hq", F.when(F.col("hq").isNotNull(), F.col("row_no")))
+    return curated.groupBy("ticker").agg(first.alias("_first"), located.alias("_hq")).select("_first.row_no", "ticker", *[
+        F.col(f"_first.{c}") for c in rest if c != "row_no"], "_hq.hq_lat", "_hq.hq_lon")

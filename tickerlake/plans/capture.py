@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import config
-from tickerlake.functions.dates import as_date
+from tickerlake.functions.dates import as_date, trailing_period_start
 from tickerlake.operators import master as M
 from tickerlake.operators import metrics as X
 from tickerlake.operators import profiles as P
 from tickerlake.operators import snapshot as S
+from tickerlake.operators.bars import last_bars, restrict_feed
 from tickerlake.operators.bars import stale_tickers as _stale_tickers
 from tickerlake.operators.cleaning import clean_snapshot, coerce_numeric, count_bad_cells, null_sentinels
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
@@ -105,14 +106,14 @@ def stale_tickers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     """Master tickers whose latest bar is older than ``max_age_days`` before ``as_of``, or missing."""
     as_of = as_date(as_of)
     tickers = M.distinct_tickers(tables.read_companies(spark, root))
-    recent = bars(spark, root, end=as_of)
-    return _stale_tickers(tickers, recent, as_of, max_age_days)
+    dates = restrict_feed(tables.read_bar_feed(spark, root), end=as_of).select("symbol", "trade_date")
+    return _stale_tickers(tickers, dates, as_of, max_age_days)
 
 
 def latest_quote(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each ticker's close and volume on its last bar on or before ``as_of``."""
     as_of = as_date(as_of)
-    return X.latest_quote(bars(spark, root, end=as_of), as_of)
+    return X.latest_quote(last_bars(tables.read_bar_feed(spark, root), as_of), as_of)
 
 
 def monthly_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -125,7 +126,7 @@ def period_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
                    period: str = "3mo") -> DataFrame:
     """One trailing period's figures per ticker."""
     as_of = as_date(as_of)
-    return X.period_metrics(bars(spark, root, end=as_of), as_of, period)
+    return X.period_metrics(bars(spark, root, start=trailing_period_start(period, as_of), end=as_of), as_of, period)
 
 
 def multi_period_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

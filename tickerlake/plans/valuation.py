@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickerlake import config
 from tickerlake.functions.dates import as_date
 from tickerlake.operators import valuation as V
+from tickerlake.operators.bars import last_bars
 from tickerlake.operators.metrics import latest_quote
 from tickerlake.operators.profiles import latest_profiles
-from tickerlake.plans.common import DEFAULT_AS_OF, bars
+from tickerlake.plans.common import DEFAULT_AS_OF
 from tickerlake.sources import tables
 from tickerlake.sources.store import write_table
 
@@ -45,7 +46,7 @@ def dcf_valuation(spark: SparkSession, root: str, growth: float = 0.03, years: i
 
 def _quotes(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     as_of = as_date(as_of)
-    return latest_quote(bars(spark, root, end=as_of), as_of)
+    return latest_quote(last_bars(tables.read_bar_feed(spark, root), as_of), as_of)
 
 
 def margin_of_safety(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, threshold: float = 0.30,

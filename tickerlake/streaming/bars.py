@@ -1,94 +1,58 @@
 """Keep the bars table and monthly OHLCV current from the bar feed read as a stream.
 
 The feed delivers bars late and corrects them later, so neither table can be
-an append-only sink or a running aggregate: a correction must replace a bar,
-not add to it. Each micro-batch is therefore merged by key into a Parquet
-table partitioned by trade month and a hash bucket of the symbol:
-
-1. the batch is dated and reduced to its preferred delivery per bar;
-2. only the (month, bucket) partitions the batch touches are read back
-   (partition pruning), unioned with the batch and reduced again with the same
-   preference, so the stored bar is always the latest delivery seen so far;
-3. the merged partitions are checkpointed to the shared checkpoint folder and
-   written back with a dynamic partition overwrite, leaving every other
-   partition untouched.
-
-The merge is idempotent: replaying a batch after a failure, or replaying the
-whole feed, gives the same table. The stream's own checkpoint records which
-feed files are done, so a restart resumes where the last committed batch
-ended. A late row simply lands in an older partition, so no row is ever
-dropped for being late. The monthly table is derived per touched partition
-from the merged bars: a month of one symbol lives in exactly one partition,
-so recomputing the touched partitions is exact.
+a running aggregate: a correction must replace a bar, not add to it. Both
+tables only ever grow, and are reduced when they are read:
+
+1. a micro-batch is dated, reduced to its preferred delivery per bar and
+   appended to the bars table, which is partitioned by trade month;
+2. readers keep the preferred delivery of every stored bar;
+3. the months of the symbols in the batch are computed anew from the stored bars and
+   appended to the monthly table with the number of the batch; readers keep
+   the latest row of every symbol and month.
+
+No stored file is ever replaced or removed, so a crash at any point loses
+nothing, and a replayed batch adds rows that readers reduce to the same result.
+A late row lands in an older month; none is dropped for being late.
+:func:`compact_bars` writes the reduced bars as a new table when the old one has grown.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators import bars as B
 from tickerlake.schemas import BAR_COLUMNS, BAR_FEED
-from tickerlake.sources.store import materialize, table_exists
 
-# Hash buckets of the symbol inside each trade month; a late correction
-# rewrites one bucket of one month instead of the whole month.
-DEFAULT_BUCKETS = 16
+_SOURCE = ["bar_ts", "exchange_tz", "feed"]
 
-PARTITIONS = ["trade_month", "bucket"]
-_STORED = BAR_COLUMNS + ["fetched_at", "bar_ts", "exchange_tz", "feed"]
 
+def _append(df: DataFrame, table: str, date: str) -> None:
+    (df.withColumn("trade_month", F.date_format(date, "yyyy-MM")).write.mode("append")
+     .option("compression", "snappy").partitionBy("trade_month").parquet(table))
 
-def _partition_columns(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumns({
-        "trade_month": F.date_format("trade_date", "yyyy-MM"),
-        "bucket": F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"),
-    })
 
+def append_feed_batch(batch: DataFrame, table: str) -> None:
+    """Add the preferred deliveries among raw feed rows to the bars table at ``table``."""
+    _append(B.latest_delivery(B.with_trade_date(batch), _SOURCE), table, "trade_date")
 
-def _touched(df: DataFrame) -> list[Row]:
-    """The distinct (trade_month, bucket) pairs of ``df``.
 
-    At most one per calendar month times the bucket count, so they are small
-    enough to bring to the driver, where they drive partition pruning.
+def stored_bars(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame:
+    """The preferred delivery of every stored bar with its source columns, of the given trade months (yyyy-MM) or all."""
+    rows = spark.read.parquet(table)
+    if months is not None:
+        rows = rows.filter(F.col("trade_month").isin(months))
+    return B.latest_delivery(rows, _SOURCE)
+
+
+def compact_bars(spark: SparkSession, table: str, target: str) -> None:
+    """Write the bars of ``table`` without superseded deliveries as a new table at ``target``.
+
+    The old table stays. A stopped stream can go on with ``target`` and its old checkpoint.
     """
-    return df.select(*PARTITIONS).distinct().collect()
-
-
-def _read_partitions(spark: SparkSession, table: str, touched: list[Row]) -> DataFrame | None:
-    """Stored rows of the touched partitions only, or None when the table does not exist yet."""
-    if not table_exists(spark, table):
-        return None
-    months = sorted({r.trade_month for r in touched})
-    bucket_ids = sorted({r.bucket for r in touched})
-    keys = spark.createDataFrame([tuple(r) for r in touched], "trade_month string, bucket int")
-    stored = (spark.read.parquet(table)
-              .filter(F.col("trade_month").isin(months) & F.col("bucket").isin(bucket_ids)))
-    return stored.join(F.broadcast(keys), PARTITIONS, "left_semi")
-
-
-def _write_partitions(df: DataFrame, table: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-     .partitionBy(*PARTITIONS).parquet(table))
-
-
-def merge_feed_batch(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> list[Row]:
-    """Merge raw feed rows into the bars table at ``table``; returns the touched partitions."""
-    spark = batch.sparkSession
-    incoming = _partition_columns(B.with_trade_date(batch).select(*BAR_FEED.fieldNames(), "trade_date"), buckets)
-    touched = _touched(incoming)
-    if not touched:
-        return touched
-    stored = _read_partitions(spark, table, touched)
-    rows = incoming.select(*_STORED, *PARTITIONS)
-    if stored is not None:
-        rows = rows.unionByName(stored.select(*_STORED, *PARTITIONS))
-    merged = _partition_columns(B.latest_delivery(rows, ["bar_ts", "exchange_tz", "feed"]), buckets)
-    # The merged rows are read from the partitions about to be replaced, so
-    # their lineage is cut first.
-    _write_partitions(materialize(merged.select(*_STORED, *PARTITIONS)), table)
-    return touched
+    _append(stored_bars(spark, table), target, "trade_date")
 
 
 def monthly_ohlcv(bars: DataFrame) -> DataFrame:
@@ -106,17 +70,15 @@ def monthly_ohlcv(bars: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("bars")))
 
 
-def refresh_monthly(spark: SparkSession, bars_table: str, monthly_table: str, touched: list[Row],
-                    buckets: int = DEFAULT_BUCKETS) -> None:
-    """Recompute the monthly rows of the touched partitions from the merged bars table."""
-    if not touched:
-        return
-    bars = _read_partitions(spark, bars_table, touched)
-    monthly = monthly_ohlcv(bars).withColumns({
-        "trade_month": F.date_format("month", "yyyy-MM"),
-        "bucket": F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"),
-    })
-    _write_partitions(monthly, monthly_table)
+def refresh_monthly(batch: DataFrame, bars_table: str, monthly_table: str, batch_id: int) -> None:
+    """Compute the months that raw feed rows touch anew from the bars table and add them to the monthly table."""
+    touched = B.with_trade_date(batch).select("symbol", F.trunc("trade_date", "month").alias("month")).distinct()
+    # One value per calendar month, to read only their partitions.
+    months = [r[0] for r in touched.select(F.date_format("month", "yyyy-MM")).distinct().collect()]
+    if months:
+        monthly = monthly_ohlcv(stored_bars(batch.sparkSession, bars_table, months))
+        _append(monthly.join(touched, ["symbol", "month"], "left_semi").withColumn("batch_id", F.lit(batch_id).cast("long")),
+                monthly_table, "month")
 
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,34 +89,39 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def upsert_bar_stream(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Start the stream that merges every micro-batch of ``feed`` into the bars table."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_feed_batch(batch, table, buckets)
-
+def _start(feed: DataFrame, merge, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def upsert_bar_stream(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that adds every micro-batch of ``feed`` to the bars table."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_feed_batch(batch, table)
+
+    return _start(feed, merge, checkpoint, available_now)
+
+
 def monthly_bar_stream(feed: DataFrame, bars_table: str, monthly_table: str, checkpoint: str,
-                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Start the stream that merges each micro-batch into the bars table and refreshes its months."""
+                       available_now: bool = True) -> StreamingQuery:
+    """Start the stream that adds each micro-batch to the bars table and refreshes its months."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_feed_batch(batch, bars_table, buckets)
-        refresh_monthly(batch.sparkSession, bars_table, monthly_table, touched, buckets)
+        batch.persist()
+        append_feed_batch(batch, bars_table)
+        refresh_monthly(batch, bars_table, monthly_table, batch_id)
+        batch.unpersist()
 
-    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(feed, merge, checkpoint, available_now)
 
 
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The bars table in its published columns."""
-    return spark.read.parquet(table).select(*BAR_COLUMNS, "fetched_at")
+    return stored_bars(spark, table).select(*BAR_COLUMNS, "fetched_at")
 
 
 def read_monthly(spark: SparkSession, table: str) -> DataFrame:
     """The monthly table in its published columns."""
-    return spark.read.parquet(table).select("symbol", "month", "open", "high", "low", "close", "volume", "bars")
+    columns = ["open", "high", "low", "close", "volume", "bars"]
+    latest = F.max_by(F.struct(*columns), "batch_id").alias("_latest")
+    return spark.read.parquet(table).groupBy("symbol", "month").agg(latest).select("symbol", "month", "_latest.*")
