@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.words import slices
+from tickerlake.sources.store import materialize
 
 #: Notices by which files name their licence.
 TEMPLATES = [
@@ -75,8 +76,9 @@ def scan_licences(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["path"], pa.array([n for n, _ in found], pa.string()),
                                                   pa.array([c for _, c in found], pa.float64())], names=["doc_id", "path", "own", "cosine"])
 
-    judged = (files.select("doc_id", "path", "text").mapInArrow(judge, "doc_id long, path string, own string, cosine double")
-              .withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", "")))
+    # Three joins read the judgements; the texts are read once.
+    judged = materialize(files.select("doc_id", "path", "text").mapInArrow(judge, "doc_id long, path string, own string, cosine double")
+                         .withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", "")))
     granted = (judged.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILE)).groupBy("directory")
                .agg(F.max(F.struct("cosine", "own")).alias("best")).select(F.col("directory").alias("above"), F.col("best.own").alias("given")))
     # Directories, not files, look for their ancestors: a directory of a million files is one row.
