@@ -61,6 +61,17 @@ def test_edited_benchmark_copies_are_found(spark, docs):
     assert [(r.doc_id, r.item_id) for r in found] == [(100, 1)]
 
 
+@pytest.mark.parametrize("step, insert", [(4, False), (5, False), (7, False), (2, True)])
+def test_copies_edited_throughout_are_found_beside_verbatim_ones(spark, step, insert):
+    words = prose(40, 5).split()
+    changed = [f"new{i}" if i % step == step - 1 else x for i, x in enumerate(words)]
+    edited = [w for pair in zip(words, changed) for w in dict.fromkeys(pair)] if insert else changed
+    texts = [" ".join(edited), *[prose(9, k) + " " + " ".join(words) for k in range(3)], prose(60, 9)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "two words")], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_toxicity_learns_from_examples(spark):
     # Made-up texts: one rude word stands for toxic ones.
     rows = [(i, prose(20, i) + (" Moron!" if i % 4 == 0 else ""), i % 4 == 0) for i in range(200)]
