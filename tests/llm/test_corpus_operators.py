@@ -45,6 +45,18 @@ def test_near_duplicates_share_a_component(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_inside_a_family_of_looser_copies_are_linked(spark):
+    # 42 texts on one template: only 20 and 21 are close enough to each other, and neither is at an end of a bucket.
+    draw, template, texts = random.Random(8), prose(400, 8).split(), []
+    for i in range(42):
+        words = list(template)
+        for place in {20: range(5), 21: range(5, 10)}.get(i) or draw.sample(range(10, 80), 11):
+            words[5 * place] = f"new{i}x{place}"
+        texts.append((i, " ".join(words)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(42)} | {21: 20}
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(1)
     pool = draw.integers(0, 1 << 63, 1000).astype(np.uint64)

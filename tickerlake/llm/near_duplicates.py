@@ -1,9 +1,10 @@
 """Near-duplicate groups of documents by SuperMinHash signatures.
 
 Texts with equal shingle sets are one class from the start. Classes meet in the
-buckets of their signature bands, where they are paired with the bucket's
-smallest and largest member rather than with each other; pairs are confirmed on
-their full shingle sets, and confirmed links are joined into components.
+buckets of their signature bands. First they are compared with the bucket's smallest
+and largest member, then with more and more of the other members, as long as those are
+in other components: in the end every two members of a bucket are compared or joined.
+Pairs are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tickerlake.sources.store import materialize
 SHINGLE = 5
 BANDS, ROWS = 32, 4
 _CHUNK = 40_000
+#: Centres that the largest bucket has in the first round after its ends, and their growth from round to round.
+CENTRES, GROWTH = 8, 32
 
 
 def super_minhash(elements: np.ndarray, owner: np.ndarray, n: int, size: int = BANDS * ROWS) -> np.ndarray:
@@ -112,6 +115,47 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets share at least ``similarity`` percent of their union."""
+    shared = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+
+
+def _join_rest(buckets: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """``groups`` (node, component) after all members of a bucket in different components are compared.
+
+    ``buckets`` has a row (node, size, band) per member. Each round takes a growing share of
+    all nodes as centres, in an order given by their hash, and compares them with the members that no earlier
+    round had as centres. Links join components, so that later rounds have fewer pairs left.
+    """
+    largest = buckets.groupBy("band").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    rank = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
+    done, share = 0.0, min(1.0, CENTRES / largest) if largest else 1.0
+    while largest:
+        members = buckets.join(groups, "node").withColumn("rank", rank).where(F.col("rank") >= done)
+        mixed = members.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("band")
+        members = materialize(members.join(mixed, "band"))
+        if members.isEmpty():
+            break
+        a, b = members.where(F.col("rank") < share).alias("a"), members.alias("b")
+        apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
+        # A pair of centres meets once. Sets of too different sizes cannot be similar.
+        once = (F.col("b.rank") >= share) | (F.col("a.node") < F.col("b.node"))
+        sizes = 100 * F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size")
+        pairs = a.join(b, apart & once & sizes).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+        links = _similar(pairs, sets, similarity)
+        of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
+        moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
+        groups = materialize(groups.join(moved.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+                             .select("node", F.coalesce("into", "component").alias("component")))
+        if share >= 1:
+            break
+        done, share = share, min(1.0, share * GROWTH)
+    return groups
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the group's smallest doc_id) and kept.
 
@@ -123,8 +167,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     signed = materialize(docs.select("doc_id", "text").mapInArrow(
         _signed, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"))
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    buckets = materialize(classes.select("node", F.explode("bands").alias("band")))
+    classes = filled.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    buckets = materialize(classes.select("node", "size", F.explode("bands").alias("band")))
     ends = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     met = buckets.join(ends, "band")
     pairs = materialize(met.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
@@ -133,13 +177,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     members = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node", "left_semi"))
     sets = materialize(texts.mapInArrow(_sets, "node long, shingles array<long>"))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-             .where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    links = _similar(pairs, sets, similarity)
     copies = (filled.join(classes.select("print_a", "print_b", "node"), ["print_a", "print_b"])
               .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     groups = connected_components(links.union(copies))
+    # Nodes without a link yet are components of their own.
+    groups = materialize(groups.union(members.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))))
+    groups = _join_rest(met.where("node NOT IN (low, high)").select("node", "size", "band"), sets, groups, similarity)
     out = signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
