@@ -110,6 +110,21 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert {r.doc_id: r.licence for r in got} == {1: "MIT", 2: "MIT", 3: "CC-BY-NC-4.0", 4: "CC-BY-NC-4.0", 5: None, 6: None}
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"), ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"), ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+    ("# SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("Released under the ISC License", "ISC"),
+    ("# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 2 of the License, or", "GPL-2.0"),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that\n"
+     "2. Redistributions in binary form must reproduce the above copyright notice", "BSD-2-Clause"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007\n\n" + (licences.TEXTS / "GPL-3.0.txt").read_text()[60:], "AGPL-3.0"),
+    *[(f.read_text(), f.stem) for f in licences.TEXTS.glob("*.txt")],
+    *[("Our terms\n" + "\n".join(f.read_text().strip().splitlines()[2:]), f.stem) for f in licences.TEXTS.glob("*.txt")],
+    ("The licence fee is due in May.", None), ("All rights reserved. Copyright 2024 the authors.", None)])
+def test_licences_are_told_apart(text, licence):
+    assert licences.Licences().best(text)[0] == licence
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav><div class=ad>Buy now</div>"
             "<article><h1>Head &amp; line</h1><p>First\n  text.</p><script>x()</script><p>Second.</p></article><footer>&copy; site</footer></body></html>")
