@@ -103,6 +103,15 @@ def test_secrets_are_masked_and_numbers_stay(spark, docs):
     assert rows[3].text is None and rows[9].text == prose(9000, 3)
 
 
+def test_secrets_of_any_length_and_characters_are_masked(spark):
+    # All credentials are made up for the test.
+    texts = {'password = "Tr0ub4dor&3"': 'password = "[SECRET]"', "see postgres://user:pa$s@host/db now": "see postgres://user:[SECRET]@host/db now",
+             'api_key: "qWzKxPvTnRbLmGhJdFsC"': 'api_key: "[SECRET]"', "db_password=hX7!kq": "db_password=[SECRET]",
+             **{t: t for t in ["password = None", "token = get_token()", "password: str", "the secret: practice", "password=${DB_PASSWORD}", "http://host:8080/a"]}}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {t: r.text for t, r in zip(texts, secret_scan.scan_secrets(rows).orderBy("doc_id").collect())} == texts
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.py", "code"), (3, "a/b/c/COPYING", "Licensed under CC BY-NC 4.0."),
              (4, "a/b/c/d/y.py", None), (5, "z.py", ""), (6, None, "text")]

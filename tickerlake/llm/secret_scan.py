@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from tickerlake.llm.words import slices
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}={0,2}")
+#: Values given to names that speak of secrets, and passwords in URLs: of any length and any characters.
+ASSIGNED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|api.?key|access.?key|private.?key|auth)[\w\-]{0,40}[\"']?\s{0,3}(?::=|=>|[:=])\s{0,3}"
+                      r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|([^\s\"',;][^\s\"',;]*))")
+URL_PASSWORD = re.compile(r"://[^\s/:@\"']*:([^\s/\"']+)@")
+#: Values that stand for a secret without being one: references, calls, types and blanks to fill in.
+STAND_IN = re.compile(r"(?i)(?:none|null|nil|true|false|str|string|bytes|int|optional|required|undefined|changeme|x+|\*+|\.+)$|[$<{%\[(]|.*[(\[]|[a-z_]+(?:\.[a-z_]+)+$|your[_-]")
 SECRET_WORDS = re.compile(r"(?i)token|secret|passw|pwd|credential|api.?key|access.?key|private|auth|bearer")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|hash|uuid|build|revision|integrity|example|phone|card|order")
 TEST_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|docs?/")
@@ -26,16 +32,23 @@ MASK = "[SECRET]"
 FINDINGS, TREES, DEPTH = 3_000, 25, 8
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Distinct spans of ``text`` that may be secrets, in order; spans may overlap."""
+    spans = {m.span() for m in CANDIDATE.finditer(text)} | {m.span(1) for m in URL_PASSWORD.finditer(text)}
+    return sorted(spans | {m.span(m.lastindex) for m in ASSIGNED.finditer(text)})
+
+
 def features(value: str, before: str, after: str, path: str) -> list[float]:
     """Length, character transitions, dictionary coverage, path and neighbouring words of a candidate."""
     kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value)
-    switches = sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(kinds) - 1)
+    switches = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(kinds) - 1)
     near = {w.lower() for w in re.findall(r"[A-Za-z]{3,}", before + " " + after)}
     parts = re.findall(r"[A-Za-z]{4,}", value)
     spoken = sum(len(p) for p in parts if p.lower() in near or re.fullmatch(r"(?i)(?:[^aeiou]{0,3}[aeiou]{1,2}[^aeiou]{0,2})+", p))
     return [len(value), switches, kinds.count("d") / len(kinds), kinds.count("s") / len(kinds),
             len(set(value)) / len(value), spoken / len(value), bool(TEST_PATH.search(path)),
-            bool(SECRET_WORDS.search(before)), bool(HARMLESS_WORDS.search(before)), bool(re.search(r"[=:]\s*[\"']?$", before))]
+            bool(SECRET_WORDS.search(before)), bool(HARMLESS_WORDS.search(before)), bool(re.search(r"[=:]\s*[\"']?$", before)),
+            before[-1:] in ("'", '"'), bool(re.search(r"://[^\s/:@]*:$", before)), bool(STAND_IN.match(value))]
 
 
 def labelled_findings(n: int = FINDINGS, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +63,22 @@ def labelled_findings(n: int = FINDINGS, seed: int = 7) -> tuple[np.ndarray, np.
                              lambda: text(string.ascii_letters + string.digits, draw.randint(20, 48)),
                              lambda: text(string.ascii_uppercase + string.digits, 20)])
         prose = " ".join(word() for _ in range(4))
-        if secret:
+        names = ["token", "secret", "password", "api_key", "db_password", "auth_token", "client_secret", "PASSWORD", "passwd", "pwd"]
+        if draw.random() < 0.4:
+            # Passwords of any kind, against what else is written in their place.
+            mixed = lambda: text(string.ascii_letters + string.digits + "!#$%&*+-.?@^_~", draw.randint(6, 20))
+            spelled = lambda: word().capitalize() + text(string.digits, draw.randint(1, 4)) + word() + text("!#&?*-", draw.randint(0, 2)) + text(string.digits, draw.randint(0, 2))
+            letters = lambda: text(string.ascii_letters, draw.randint(8, 40))
+            if secret:
+                value = draw.choice([mixed, spelled, letters, word])()
+                quoted = draw.choice([f" = {chr(34)}", f"={chr(39)}", f": {chr(34)}"])
+                plain = draw.choice(["=", ": ", " = "]) if not value.isalpha() or len(value) > 12 else quoted
+                before = draw.choice([f"{prose} {draw.choice(names)}{draw.choice([quoted, plain])}", f"{prose} {draw.choice(['postgres', 'https', 'redis'])}://{word()}:"])
+            else:
+                value = draw.choice([lambda: draw.choice(["None", "null", "true", "str", "string", "changeme", "********", "xxxx"]), lambda: f"get_{word()}()",
+                                     lambda: f"os.environ[{word()}]", lambda: "${" + word().upper() + "}", lambda: f"<{word()}>", lambda: f"self.{word()}", word, word])()
+                before = f"{prose} {draw.choice(names)}{draw.choice([': ', ' = ', '='])}" + (draw.choice(["", chr(34)]) if STAND_IN.match(value) else "")
+        elif secret:
             name = draw.choice(["token", "secret", "password", "api_key", "access_key", "auth_token", "client_secret", "TOKEN", "credentials"])
             value, before = shape(), f"{prose} {name}{draw.choice([' = ', '=', ': ', ' '])}{draw.choice(['', chr(34), chr(39)])}"
         elif draw.random() < 0.4:
@@ -120,11 +148,12 @@ def scan_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
                 paths = part["source"].to_pylist() if has_path else [None] * len(part)
                 for i, text in enumerate(texts):
                     spans, n = [], 0
-                    for m in CANDIDATE.finditer(text or ""):
+                    for a, b in candidates(text or ""):
                         n += 1
-                        a, b = m.span()
-                        score = forest.value.score(features(m[0], text[max(0, a - 40):a], text[b:b + 40], str(paths[i] or "")))
-                        if score >= threshold:
+                        score = forest.value.score(features(text[a:b], text[max(0, a - 40):a], text[b:b + 40], str(paths[i] or "")))
+                        if score >= threshold and spans and a < spans[-1]["end"]:
+                            spans[-1] = {"start": spans[-1]["start"], "end": max(b, spans[-1]["end"]), "score": max(score, spans[-1]["score"])}
+                        elif score >= threshold:
                             spans.append({"start": a, "end": b, "score": score})
                     for s in reversed(spans):
                         texts[i] = texts[i][:s["start"]] + MASK + texts[i][s["end"]:]
