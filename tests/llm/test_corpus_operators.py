@@ -143,6 +143,14 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("start", ["<head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title>", "<body><form><select><option>One<option>Two</form>",
+                                   "<body><select><option>One", "<body><noscript>Turn scripts on."])
+def test_elements_left_open_do_not_swallow_the_page(start):
+    found = main_text.blocks(f"<html>{start}<article><h1>Headline</h1><p>First text.</p></article></html>")
+    assert found[-2:] == [("Headline", found[-2][1]), ("First text.", found[-1][1])] and "T" not in dict(found)
+    assert not {"head", "select", "noscript"} & {*found[-2][1], *found[-1][1]}
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     codes = draw.integers(-4, 5, (400, 12))

@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.words import slices
 
-PIECE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|textarea|select|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+PIECE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<")
 NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that a following element of the same kind ends.
 SELF_CLOSING = set("p li dt dd tr td th option".split())
+#: What a select can hold; any other block ends one that was left open.
+IN_SELECT = set("option optgroup hr".split())
+#: Parts of a page that end a noscript left open.
+SECTIONS = set("article main section header nav footer aside h1".split())
 PATH, WORDS, HIDDEN, PAGES, EPOCHS = 256, 32, 16, 800, 10
 
 
@@ -53,7 +57,11 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...]]]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
                 del stack[at:]
-        elif tag not in VOID:
+        # A head holds no text besides its title, and its end tag may be missing.
+        elif tag not in VOID and tag != "head":
+            ended = [i for i, (t, _) in enumerate(stack) if t == "select" and tag not in INLINE | IN_SELECT or t == "noscript" and tag in SECTIONS]
+            if ended:
+                del stack[ended[0]:]
             if tag in SELF_CLOSING and any(t == tag for t, _ in stack[-3:]):
                 del stack[max(i for i, (t, _) in enumerate(stack) if t == tag):]
             names = [w.lower() for n in NAMES.finditer(m[4] or "") for w in re.findall(r"[A-Za-z]+", n[1] or n[2] or n[3] or "")]
@@ -94,11 +102,13 @@ def training_page(draw: random.Random) -> tuple[str, list[int]]:
             open_ = draw.choice(['<div class="comments">', '<section id="comments">', '<div class="comment">'])
             add(open_ + "".join(f"<p>{text(3, 40)}</p>" for _ in range(n)) + f"</{open_[1:].split()[0]}>", *[0] * n)
         elif kind == "form":
-            add(f"<form><label>{word()}</label><input name=q><button>{word()}</button></form>", 0, 0)
+            options = "".join(f"<option>{word()}</option>" for _ in range(n))
+            select, tag = f"<select>{options}</select>", draw.choice(["form", "form", "div"])
+            add(f"<{tag}><label>{word()}</label>{select}<input name=q><button>{word()}</button></{tag}>", *[0] * (n + 2))
         else:
             name = {"ad": ['div class="ad"', 'div class="ads banner"', 'div class="sponsored"', 'div class="promo"'],
                     "side": ["aside", 'div class="sidebar"', 'div class="related"', 'div id="sidebar"'],
-                    "notice": ['div class="cookie notice"', 'div id="consent"', 'div class="newsletter"', 'div role="alert"'],
+                    "notice": ['div class="cookie notice"', 'div id="consent"', 'div class="newsletter"', 'div role="alert"', "noscript"],
                     "footer": ["footer", 'div class="footer"', 'div id="copyright"']}[kind]
             name = draw.choice(name)
             inner = draw.choice(["{}", "<p>{}</p>"]).format(("&copy; " if kind == "footer" else "") + text(2, 30))
