@@ -76,6 +76,24 @@ def last_bars(feed: DataFrame, end: dt.date) -> DataFrame:
     return dated.groupBy("symbol").agg(best.alias("_bar")).select("symbol", "_bar.*")
 
 
+def last_bars_on(feed: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Each ticker's last bar on or before every one of ``dates``, in its preferred delivery.
+
+    The raw feed is reduced once to the last bar of every span between two of
+    the dates; each date then looks back over its ticker's spans, of which
+    there are no more than dates. ``on`` is the date asked for; a ticker without
+    an earlier bar has no row for it.
+    """
+    dates = sorted({as_date(d) for d in dates})
+    span = F.coalesce(*[F.when(F.col("trade_date") <= F.lit(d), F.lit(d)) for d in dates])
+    dated = restrict_feed(feed, end=dates[-1]).withColumn("_single", F.col("feed") == F.lit("single"))
+    best = F.max_by(F.struct("trade_date", *PRICE_FIELDS), F.struct("trade_date", *_DELIVERY_ORDER))
+    spans = dated.groupBy("symbol", span.alias("_span")).agg(best.alias("_bar")).groupBy("symbol").agg(F.collect_list("_bar").alias("_bars"))
+    known = F.array_max(F.filter("_bars", lambda bar: bar["trade_date"] <= F.col("on")))
+    return (spans.withColumn("on", F.explode(F.array(*[F.lit(d) for d in dates]))).withColumn("_bar", known)
+            .filter(F.col("_bar").isNotNull()).select("on", "symbol", "_bar.*"))
+
+
 def daily_bars(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                keep_source: bool = False) -> DataFrame:
     """One bar per (symbol, exchange-local trade_date): the latest delivery.
@@ -97,10 +115,22 @@ def complete_bars(bars: DataFrame, subset: list[str] | None = None) -> DataFrame
     return bars.dropna(subset=subset or PRICE_FIELDS)
 
 
-def scan_bars(bars: DataFrame, symbols: DataFrame | None, start: dt.date, end: dt.date,
-              columns: list[str] | None = None) -> DataFrame:
-    """Bars of the chosen symbols with ``start <= trade_date < end`` (end excluded)."""
-    out = bars.filter((F.col("trade_date") >= F.lit(as_date(start))) & (F.col("trade_date") < F.lit(as_date(end))))
+def scan_bars(bars: DataFrame, symbols: DataFrame | None = None, start: dt.date | None = None,
+              end: dt.date | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Rows of a bars table with ``start <= trade_date < end`` (end excluded), of the chosen symbols.
+
+    A table partitioned by ``trade_year`` is read only in the years that the dates touch.
+    """
+    out = bars
+    by_year = "trade_year" in bars.columns
+    if start is not None:
+        start = as_date(start)
+        out = out.filter(F.col("trade_date") >= F.lit(start))
+        out = out.filter(F.col("trade_year") >= start.year) if by_year else out
+    if end is not None:
+        end = as_date(end)
+        out = out.filter(F.col("trade_date") < F.lit(end))
+        out = out.filter(F.col("trade_year") <= end.year) if by_year else out
     if symbols is not None:
         out = out.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     if columns:
@@ -108,20 +138,50 @@ def scan_bars(bars: DataFrame, symbols: DataFrame | None, start: dt.date, end: d
     return out
 
 
-def bars_with_fallback(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def bars_by_feed(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """:func:`daily_bars` that also remember what the other feed delivered.
+
+    ``feed`` names the feed of the chosen bar, and ``other`` holds the prices of
+    the other feed's latest delivery of that bar, NULL where it has none. One
+    ingest of this form answers both which bar is the latest and what panel or
+    single downloads alone would have given.
+    """
+    dated = restrict_feed(feed, start, end).withColumn("_single", F.col("feed") == F.lit("single"))
+    bar = F.struct(*[F.col(c) for c in _DELIVERY_ORDER])
+    best = dated.groupBy("symbol", "trade_date").agg(
+        F.max(F.when(~F.col("_single"), bar)).alias("_panel_bar"), F.max(F.when(F.col("_single"), bar)).alias("_single_bar"))
+    panel, single = F.col("_panel_bar"), F.col("_single_bar")
+    from_single = panel.isNull() | F.coalesce(single > panel, F.lit(False))
+
+    def prices(of):
+        return F.when(of.isNotNull(), F.struct(*[of[c].alias(c) for c in PRICE_FIELDS]))
+
+    return (best.withColumn("_bar", F.when(from_single, single).otherwise(panel))
+            .select("symbol", "trade_date", *[F.col("_bar")[c].alias(c) for c in [*PRICE_FIELDS, "fetched_at"]],
+                    F.when(from_single, F.lit("single")).otherwise(F.lit("panel")).alias("feed"),
+                    F.when(from_single, prices(panel)).otherwise(prices(single)).alias("other")))
+
+
+def bars_with_fallback(by_feed: DataFrame) -> DataFrame:
     """Panel bars, with single-ticker downloads for tickers lacking any complete panel bar.
 
-    Primary bars are the daily bars of the 'panel' rows, fallback bars those of
-    the 'single' rows. A ticker with at least one complete primary bar keeps its
-    complete primary bars; any other ticker takes all its fallback bars,
-    incomplete ones included. ``source`` tells which.
+    ``by_feed`` comes from :func:`bars_by_feed`. A ticker with at least one
+    complete panel bar keeps its complete panel bars; any other ticker takes all
+    its single-download bars, incomplete ones included. ``source`` tells which.
     """
-    primary = complete_bars(daily_bars(feed.filter(F.col("feed") == "panel"), start, end))
-    fallback = daily_bars(feed.filter(F.col("feed") == "single"), start, end)
-    covered = primary.select("symbol").distinct()
-    return (primary.withColumn("source", F.lit("panel"))
-            .unionByName(fallback.join(covered, "symbol", "left_anti").withColumn("source", F.lit("single")))
-            .select(*BAR_COLUMNS, "source"))
+    own = F.struct(*PRICE_FIELDS)
+    panel = F.when(F.col("feed") == "panel", own).otherwise(F.col("other"))
+    single = F.when(F.col("feed") == "single", own).otherwise(F.col("other"))
+    complete = panel.isNotNull()
+    for c in PRICE_FIELDS:
+        complete = complete & panel[c].isNotNull()
+    covered = F.max("_complete").over(Window.partitionBy("symbol"))
+    return (by_feed.select("symbol", "trade_date", panel.alias("_panel"), single.alias("_single"), complete.alias("_complete"))
+            .withColumn("_covered", covered)
+            .withColumn("_bar", F.when(~F.col("_covered"), F.col("_single")).when(F.col("_complete"), F.col("_panel")))
+            .filter(F.col("_bar").isNotNull())
+            .select("symbol", "trade_date", "_bar.*",
+                    F.when(F.col("_covered"), F.lit("panel")).otherwise(F.lit("single")).alias("source")))
 
 
 def reporting_month_bars(bars: DataFrame, as_of: dt.date, min_days: int = 5) -> DataFrame:

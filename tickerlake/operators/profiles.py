@@ -12,17 +12,18 @@ from tickerlake.functions.numeric import finite_or_null, parse_decimal
 from tickerlake.functions.text import empty_to_null
 
 
-def latest_profiles(pulls: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def latest_profiles(pulls: DataFrame, as_of: dt.datetime | None = None, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """The latest pull per ticker (fetched at or before ``as_of`` when given), values unchanged.
 
     The greatest ``fetched_at`` wins; pulls sharing it are ordered by their
     other fields, so the choice is deterministic and exact repeats change nothing.
+    Wider ``keys``, such as a valuation date next to the symbol, keep one pull for each.
     """
     if as_of is not None:
         pulls = pulls.filter(F.col("fetched_at") <= F.lit(utc_instant(as_of)))
-    others = [c for c in pulls.columns if c not in ("symbol", "fetched_at")]
+    others = [c for c in pulls.columns if c not in (*keys, "fetched_at")]
     latest = F.max(F.struct("fetched_at", *others)).alias("_p")
-    return pulls.groupBy("symbol").agg(latest).select("symbol", "_p.*").select(*pulls.columns)
+    return pulls.groupBy(*keys).agg(latest).select(*keys, "_p.*").select(*pulls.columns)
 
 
 def end_of_day(as_of: dt.date) -> dt.datetime:

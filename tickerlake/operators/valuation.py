@@ -20,41 +20,43 @@ def cashflow_statements(lines: DataFrame) -> DataFrame:
     return lines.groupBy("symbol", "period_end", "line_item").agg(F.max("amount").alias("amount"))
 
 
-def free_cash_flow(statements: DataFrame) -> DataFrame:
+def free_cash_flow(statements: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Reported free cash flow, else operating cash flow plus capital expenditure per period.
 
     The branch is chosen per ticker: any 'Free Cash Flow' line, even with only
-    NULL amounts, rules out the derived figure.
+    NULL amounts, rules out the derived figure. ``keys`` name a company's statements:
+    its symbol, or symbol and valuation date where each date knows other ones.
     """
     item = F.col("line_item")
-    per_period = statements.groupBy("symbol", "period_end").agg(
+    per_period = statements.groupBy(*keys, "period_end").agg(
         F.max(F.when(item == FREE_CASH_FLOW, F.col("amount"))).alias("_reported"),
         F.count_if(item == FREE_CASH_FLOW).alias("_has_line"),
         F.max(F.when(item == OPERATING_CASH_FLOW, F.col("amount"))).alias("_ocf"),
         F.max(F.when(item == CAPITAL_EXPENDITURES, F.col("amount"))).alias("_capex"))
-    reported = F.max("_has_line").over(Window.partitionBy("symbol")) > 0
+    reported = F.max("_has_line").over(Window.partitionBy(*keys)) > 0
     flagged = per_period.withColumn("_reported_branch", reported)
     fcf = F.when(F.col("_reported_branch"), F.col("_reported")).otherwise(F.col("_ocf") + F.col("_capex"))
     return (flagged.withColumn("fcf", fcf).filter(F.col("fcf").isNotNull())
-            .select("symbol", "period_end", "fcf",
+            .select(*keys, "period_end", "fcf",
                     F.when(F.col("_reported_branch"), F.lit("reported")).otherwise(F.lit("derived")).alias("branch")))
 
 
-def base_cash_flow(fcf: DataFrame, profiles: DataFrame, newest: int = 3) -> DataFrame:
+def base_cash_flow(fcf: DataFrame, profiles: DataFrame, newest: int = 3,
+                   keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Mean of the ``newest`` newest flows, or the newest alone when there are fewer.
 
     ``shares`` is the latest profile's share count; ``usable`` requires a base
     and a share count above zero.
     """
-    desc = Window.partitionBy("symbol").orderBy(F.col("period_end").desc())
+    desc = Window.partitionBy(*keys).orderBy(F.col("period_end").desc())
     ranked = fcf.withColumn("_k", F.row_number().over(desc))
-    agg = ranked.groupBy("symbol").agg(
+    agg = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("periods"),
         F.avg(F.when(F.col("_k") <= newest, F.col("fcf"))).alias("_mean"),
         F.max_by("fcf", F.col("period_end")).alias("_newest"))
     base = F.when(F.col("periods") >= newest, F.col("_mean")).otherwise(F.col("_newest"))
-    shares = profiles.select("symbol", F.col("sharesOutstanding").alias("shares"))
-    out = agg.select("symbol", "periods", base.alias("base_fcf")).join(shares, "symbol", "left")
+    shares = profiles.select(*keys, F.col("sharesOutstanding").alias("shares"))
+    out = agg.select(*keys, "periods", base.alias("base_fcf")).join(shares, list(keys), "left")
     usable = F.coalesce((F.col("base_fcf") > 0) & (F.col("shares") > 0), F.lit(False))
     return out.withColumn("usable", usable)
 
@@ -88,25 +90,28 @@ def value_per_share(base: Column, shares: Column, growth: Column, discount: Colu
     return intrinsic / shares
 
 
+def with_intrinsic_value(base: DataFrame, growth: float = 0.03, years: int = 10, discount: float = 0.10,
+                         terminal_growth: float = 0.02) -> DataFrame:
+    """Every row of ``base`` with its projected, terminal and intrinsic value and value per share; NULL unless usable."""
+    _check_years(years)
+    g, d, tg = F.lit(float(growth)), F.lit(float(discount)), F.lit(float(terminal_growth))
+    b = F.when(F.col("usable"), F.col("base_fcf"))
+    intrinsic = F.col("pv_fcf") + F.col("terminal_value") / F.pow(F.lit(1.0) + d, F.lit(int(years)))
+    return (base.withColumn("pv_fcf", F.when(b.isNotNull(), present_value(b, g, d, years)))
+            .withColumn("terminal_value", F.when(b.isNotNull(), terminal_value(b, g, d, tg, years)))
+            .withColumn("intrinsic_value", intrinsic)
+            .withColumn("value_per_share", F.when(F.col("usable"), F.col("intrinsic_value") / F.col("shares"))))
+
+
 def dcf_valuation(base: DataFrame, growth: float = 0.03, years: int = 10, discount: float = 0.10,
                   terminal_growth: float = 0.02) -> DataFrame:
     """Intrinsic value of every usable company, in total and per share."""
-    _check_years(years)
-    g, d, tg = F.lit(float(growth)), F.lit(float(discount)), F.lit(float(terminal_growth))
-    b = F.col("base_fcf")
-    pv = present_value(b, g, d, years)
-    tv = terminal_value(b, g, d, tg, years)
-    out = (base.filter(F.col("usable"))
-           .select("symbol", "base_fcf", "shares", pv.alias("pv_fcf"), tv.alias("terminal_value"))
-           .withColumn("intrinsic_value",
-                       F.col("pv_fcf") + F.col("terminal_value") / F.pow(F.lit(1.0) + d, F.lit(int(years)))))
-    return out.select("symbol", "base_fcf", "pv_fcf", "terminal_value", "intrinsic_value",
-                      (F.col("intrinsic_value") / F.col("shares")).alias("value_per_share"))
+    return (with_intrinsic_value(base.filter(F.col("usable")), growth, years, discount, terminal_growth)
+            .select("symbol", "base_fcf", "pv_fcf", "terminal_value", "intrinsic_value", "value_per_share"))
 
 
-def margin_of_safety(values: DataFrame, quotes: DataFrame, threshold: float = 0.30) -> DataFrame:
-    """Margin of value per share over price, and 'Undervalued', 'Fair' or 'Overvalued'."""
-    priced = values.join(quotes.select("symbol", F.col("current_price").alias("price")), "symbol", "left")
+def with_verdict(priced: DataFrame, threshold: float = 0.30) -> DataFrame:
+    """Margin of ``value_per_share`` over ``price``, and 'Undervalued', 'Fair' or 'Overvalued'; NULL where either is missing."""
     margin = F.when(F.col("price").isNotNull(),
                     F.try_divide(F.col("value_per_share") - F.col("price"), F.col("value_per_share")))
     m = F.col("margin")
@@ -117,6 +122,12 @@ def margin_of_safety(values: DataFrame, quotes: DataFrame, threshold: float = 0.
     return priced.withColumn("margin", margin).withColumn("verdict", verdict)
 
 
+def margin_of_safety(values: DataFrame, quotes: DataFrame, threshold: float = 0.30) -> DataFrame:
+    """Margin of value per share over the quoted price, with its verdict."""
+    priced = values.join(quotes.select("symbol", F.col("current_price").alias("price")), "symbol", "left")
+    return with_verdict(priced, threshold)
+
+
 def dcf_sensitivity(base: DataFrame, growths: list[float], discounts: list[float], years: int = 10,
                     terminal_growth: float = 0.02) -> DataFrame:
     """Value per share of every usable company at every (growth, discount) point of a fixed grid."""

@@ -37,12 +37,7 @@ def _capture_parts(spark: SparkSession, root: str, as_of: dt.date, daily: DataFr
     companies = master_with_order(spark, root)
     requested = M.distinct_tickers(companies)
     start, end = S.history_window(as_of)
-    if daily is None:
-        window = bars(spark, root, start, end)
-    else:
-        d = F.col("trade_date")
-        window = daily.filter((d >= F.lit(start)) & (d <= F.lit(end)))
-    history = window.join(
+    history = bars(spark, root, start, end, daily).join(
         requested.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
     metrics = X.capture_metrics(history, as_of)
     return companies, requested, history, metrics

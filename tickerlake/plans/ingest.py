@@ -37,7 +37,7 @@ def bar_feed_quality(spark: SparkSession, root: str, out: str | None = None) ->
 
 def bars_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Panel bars, with single-ticker downloads for tickers lacking a complete panel bar."""
-    return B.bars_with_fallback(tables.read_bar_feed(spark, root))
+    return B.bars_with_fallback(B.bars_by_feed(tables.read_bar_feed(spark, root)))
 
 
 def utc_bar_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -15,17 +15,21 @@ from tickerlake.plans.screen import universe
 from tickerlake.sources.store import materialize, write_table
 
 
-def _period_bars(spark: SparkSession, root: str, as_of: dt.date, period: str) -> DataFrame:
+def _period_bars(spark: SparkSession, root: str, as_of: dt.date, period: str,
+                 daily: DataFrame | None = None) -> DataFrame:
     start, end = PF.period_range(as_of, period)
-    return bars(spark, root, start=start, end=end)
+    return bars(spark, root, start=start, end=end, daily=daily)
 
 
 def position_returns(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "6M",
                      investment: float = 100.0, country: str | None = None, industry: str | None = None,
-                     exchange: str | None = None, symbols=()) -> DataFrame:
-    """Equal-dollar buy-and-hold result per universe ticker over the period."""
+                     exchange: str | None = None, symbols=(), daily: DataFrame | None = None) -> DataFrame:
+    """Equal-dollar buy-and-hold result per universe ticker over the period.
+
+    ``daily`` is a stored bars table; without it the feed is ingested.
+    """
     chosen = U.filter_universe(universe(spark, root), country, industry, exchange, symbols)
-    return PF.position_returns(_period_bars(spark, root, as_of, period), chosen, as_of, period, investment)
+    return PF.position_returns(_period_bars(spark, root, as_of, period, daily), chosen, as_of, period, investment)
 
 
 def portfolio_totals(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "6M",
@@ -35,22 +39,23 @@ def portfolio_totals(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 
 def benchmark_returns(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "6M",
-                      investment: float = 100.0, benchmarks: str = DEFAULT_BENCHMARKS) -> DataFrame:
+                      investment: float = 100.0, benchmarks: str = DEFAULT_BENCHMARKS,
+                      daily: DataFrame | None = None) -> DataFrame:
     """Return of each listed benchmark over the period."""
-    return PF.benchmark_returns(_period_bars(spark, root, as_of, period), symbol_list(benchmarks),
+    return PF.benchmark_returns(_period_bars(spark, root, as_of, period, daily), symbol_list(benchmarks),
                                 as_of, period, investment)
 
 
 def performance_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "6M",
                        investment: float = 100.0, benchmarks: str = DEFAULT_BENCHMARKS,
-                       out: str | None = None, **filters) -> DataFrame:
+                       out: str | None = None, daily: DataFrame | None = None, **filters) -> DataFrame:
     """Ranked positions; the totals row and benchmark rows are written beside them as side outputs."""
     out = out or config.table_dir(spark, root, "performance")
     # One row per universe ticker, read by the totals and twice by the ranking:
     # checkpointed so the bars are aggregated once.
-    positions = materialize(position_returns(spark, root, as_of, period, investment, **filters))
+    positions = materialize(position_returns(spark, root, as_of, period, investment, daily=daily, **filters))
     write_table(PF.portfolio_totals(positions), f"{out}/totals")
-    write_table(benchmark_returns(spark, root, as_of, period, investment, benchmarks), f"{out}/benchmarks")
+    write_table(benchmark_returns(spark, root, as_of, period, investment, benchmarks, daily), f"{out}/benchmarks")
     return PF.rank_by_return(positions).select(*PF.POSITION_COLUMNS, "rank")
 
 

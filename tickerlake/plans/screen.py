@@ -12,7 +12,7 @@ from tickerlake.functions.dates import add_months, as_date
 from tickerlake.operators import indicators as I
 from tickerlake.operators import screen as SC
 from tickerlake.operators import universe as U
-from tickerlake.operators.bars import bars_with_fallback
+from tickerlake.operators.bars import bars_by_feed, bars_with_fallback, scan_bars
 from tickerlake.operators.profiles import end_of_day, latest_profiles
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import tables
@@ -79,18 +79,22 @@ def recommendations(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 
 def stock_screen(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, months: int = 6,
                  country: str | None = None, industry: str | None = None, exchange: str | None = None,
-                 symbols=()) -> DataFrame:
+                 symbols=(), by_feed: DataFrame | None = None) -> DataFrame:
     """The screening table of the filtered universe at ``as_of``.
 
     Bars come from panel downloads, with single-ticker downloads for tickers
     lacking a complete panel bar in the window; indicators use the window's
     complete bars; each position is a notional 100 and weights sum to 100.
+    ``by_feed`` is a stored bars table that remembers both feeds; without it
+    the feed is ingested.
     """
     as_of = as_date(as_of)
     chosen = U.filter_universe(universe(spark, root), country, industry, exchange, symbols)
     start = add_months(as_of, -months)
-    feed = tables.read_bar_feed(spark, root)
-    window = bars_with_fallback(feed, start, as_of).join(chosen.select("symbol"), "symbol", "left_semi")
+    if by_feed is None:
+        by_feed = bars_by_feed(tables.read_bar_feed(spark, root), start, as_of)
+    recent = scan_bars(by_feed, start=start, end=as_of + dt.timedelta(days=1))
+    window = bars_with_fallback(recent).join(chosen.select("symbol"), "symbol", "left_semi")
     ind = I.latest_indicators(window, as_of, months)
     rec = I.recommendations(ind, _profiles_at(spark, root, as_of))
     rows = chosen.join(rec, "symbol")
@@ -100,7 +104,7 @@ def stock_screen(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
     return SC.portfolio_weights(positions, "as_of").select(*SC.SCREEN_COLUMNS)
 
 
-def screen_sort(spark: SparkSession, root: str, column: str = "position_value", ascending: bool = True,
+def screen_sort(spark: SparkSession, root: str, column: str = "position_value", ascending: bool = False,
                 then_by=()) -> DataFrame:
     """The default screen sorted by any column, with ordinals."""
     return SC.screen_sort(stock_screen(spark, root), column, ascending, then_by)

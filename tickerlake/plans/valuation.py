@@ -13,7 +13,7 @@ from tickerlake.operators import valuation as V
 from tickerlake.operators.bars import last_bars
 from tickerlake.operators.metrics import latest_quote
 from tickerlake.operators.profiles import latest_profiles
-from tickerlake.plans.common import DEFAULT_AS_OF
+from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import tables
 from tickerlake.sources.store import write_table
 
@@ -44,8 +44,10 @@ def dcf_valuation(spark: SparkSession, root: str, growth: float = 0.03, years: i
     return V.dcf_valuation(base_cash_flow(spark, root), growth, years, discount, terminal_growth)
 
 
-def _quotes(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def _quotes(spark: SparkSession, root: str, as_of: dt.date, daily: DataFrame | None = None) -> DataFrame:
     as_of = as_date(as_of)
+    if daily is not None:
+        return latest_quote(bars(spark, root, end=as_of, daily=daily), as_of)
     return latest_quote(last_bars(tables.read_bar_feed(spark, root), as_of), as_of)
 
 
@@ -60,22 +62,22 @@ def margin_of_safety(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 def valuation_screen(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, threshold: float = 0.30,
                      growth: float = 0.03, years: int = 10, discount: float = 0.10,
-                     terminal_growth: float = 0.02, out: str | None = None) -> DataFrame:
-    """Value, price, margin and verdict for every ticker with cash-flow lines; writes the valuation table."""
+                     terminal_growth: float = 0.02, out: str | None = None,
+                     daily: DataFrame | None = None) -> DataFrame:
+    """Value, price, margin and verdict for every ticker with cash-flow lines; writes the valuation table.
+
+    ``daily`` is a stored bars table; without it prices come from the feed.
+    """
     if int(years) < 1:
         raise ValueError(f"years must be at least 1, got {years}")
     out = out or config.table_dir(spark, root, "valuation")
     lines = tables.read_cashflow_lines(spark, root)
     tickers = lines.select("symbol").distinct()
-    base = base_cash_flow(spark, root)
-    values = V.dcf_valuation(base, growth, years, discount, terminal_growth)
-    quotes = _quotes(spark, root, as_of)
-    judged = V.margin_of_safety(values, quotes, threshold).drop("base_fcf", "price")
-    table = (tickers.join(base.select("symbol", "base_fcf"), "symbol", "left")
-             .join(judged, "symbol", "left")
-             .join(quotes.select("symbol", F.col("current_price").alias("price")), "symbol", "left")
-             .select("symbol", "base_fcf", "pv_fcf", "terminal_value", "intrinsic_value", "value_per_share",
-                     "price", "margin", "verdict"))
+    quotes = _quotes(spark, root, as_of, daily).select("symbol", F.col("current_price").alias("price"))
+    known = (tickers.join(base_cash_flow(spark, root), "symbol", "left").join(quotes, "symbol", "left")
+             .withColumn("usable", F.coalesce("usable", F.lit(False))))
+    table = V.with_verdict(V.with_intrinsic_value(known, growth, years, discount, terminal_growth), threshold).select(
+        "symbol", "base_fcf", "pv_fcf", "terminal_value", "intrinsic_value", "value_per_share", "price", "margin", "verdict")
     write_table(table, out)
     return spark.read.parquet(out)
 
