@@ -7,10 +7,13 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from conftest import rows
 from tickerlake.functions.dates import month_ends_between
 from tickerlake.plans import capture, history
 from tickerlake.sources import snapshots as SN
+from tickerlake.sources import versions as VS
 
 
 def _files(out: str, day: dt.date) -> dict[str, float]:
@@ -55,3 +58,17 @@ def test_day_gate_stores_only_on_the_last_weekday(spark, sf001):
     expected = capture.capture_summary(spark, sf001, month_end).first()
     assert [tuple(r) for r in saved] == [(True, *expected)]
     assert _files(out, month_end)
+
+
+def test_versions_are_whole_and_can_be_returned_to(spark, sf001, tmp_path):
+    out = str(tmp_path / "versions")
+    report = history.versioned_history(spark, sf001, out=out).collect()
+    assert history.versioned_history(spark, sf001, out=out).count() == len(report)
+    current = VS.read_part(spark, out, "history")
+    latest = history.latest_run_per_date(spark, sf001)
+    assert rows(current.select(*latest.columns).collect()) == rows(latest.collect())
+    first = rows(VS.read_part(spark, out, "history", 1).collect())
+    assert VS.return_to(spark, out, 1) == len(report) + 1
+    assert rows(VS.read_part(spark, out, "history").collect()) == first
+    with pytest.raises(ValueError):
+        VS.return_to(spark, out, 99)

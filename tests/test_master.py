@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tickerlake.operators import master as M
+from tickerlake.plans import capture
 
 COLUMNS = ("row_no long, YahooSymbolClean string, symbol string, companyName string, exchange_code string, "
            "country string, industry string, main_industry string, sub_industry string, "
@@ -51,3 +52,20 @@ def test_curation_matches_brute_force(spark):
     assert got == _expected(ROWS)
     assert [r[1] for r in got] == ["ACME.L", "BETA", "GAMMA", "HOT", "BRK.B.US"]
     assert [(r[2], r[3], r[6], r[10]) for r in got if r[1] in ("BETA", "BRK.B.US")] == [("BETA", None, "USA", 1.0), ("BRK.B", "US", "UK", None)]
+
+
+def test_every_rule_that_resolves_a_ticker(spark):
+    symbols = spark.createDataFrame([("AAA",), ("BBB.L",), ("CC.L",), ("CC.PA",), (" DD",)], "symbol string")
+    master = [("AAA", None, "AAA", "exact"), (" DD", None, " DD", "exact"), ("\tAAA ", None, "AAA", "trimmed"), ("aaa", "BBB", None, "none"),
+              (None, " BBB", "BBB.L", "base"), ("", "AAA", "AAA", "base"), (" ", "CC", None, "ambiguous"), (None, "XX", None, "none"),
+              (None, None, None, "none"), (None, " ", None, "none"), (None, "BBB.L", None, "none"), ("AAA", None, "AAA", "exact")]
+    rows = [(i, a, b) for i, (a, b, _, _) in enumerate(master)]
+    got = M.resolve_tickers(spark.createDataFrame(rows, "row_no long, YahooSymbolClean string, symbol string"), symbols)
+    assert [(r.feed_symbol, r.method) for r in got.orderBy("row_no").collect()] == [(c, d) for _, _, c, d in master]
+
+
+def test_unresolved_rows_are_set_aside(spark, odd, tmp_path):
+    got = capture.resolve_master_tickers(spark, odd, out=str(tmp_path / "aside"))
+    aside = spark.read.parquet(str(tmp_path / "aside"))
+    assert got.count() == spark.read.parquet(f"{odd}/companies.parquet").count()
+    assert {r.row_no for r in aside.collect()} == {r.row_no for r in got.filter("feed_symbol IS NULL").collect()}

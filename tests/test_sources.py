@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import date_stamps
 from tickerlake.sources import tables
 
 
@@ -26,3 +27,8 @@ def test_file_position_sorts_like_file_order(spark):
         return {r.k: r.id for r in df.join(k.select("id", "k"), "id")
                 .groupBy("k").agg(F.min_by("id", F.col("row_no")).alias("id")).collect()}
     assert first(numbered) == first(keyed)
+
+
+def test_date_stamps_are_in_utc(spark):
+    made = spark.sql("SELECT timestamp_micros(1734728399000000) AS ts").select(date_stamps(F.col("ts")).alias("s")).first().s
+    assert tuple(made) == ("2024-12-20T20:59:59", "2024", "2024-12-20", "20241220_205959")

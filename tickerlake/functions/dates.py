@@ -110,23 +110,6 @@ def calendar_period_start(label: str, as_of: dt.date) -> dt.date:
     return add_months(as_of, -CALENDAR_PERIOD_MONTHS.get(label, 6))
 
 
-def calendar_period_start_col(label: Column, as_of: Column) -> Column:
-    """Column form of :func:`calendar_period_start` for labels held in a column."""
-    return (F.when(label == "30D", F.date_sub(as_of, 30))
-            .when(label == "YTD", F.trunc(as_of, "year"))
-            .when(label == "3M", F.add_months(as_of, -3))
-            .when(label == "5Y", F.add_months(as_of, -60))
-            .otherwise(F.add_months(as_of, -6)))
-
-
-def trailing_period_start_col(label: Column, as_of: Column) -> Column:
-    """Column form of :func:`trailing_period_start`."""
-    expr = F.when(label == "ytd", F.trunc(as_of, "year"))
-    for name, days in TRAILING_PERIOD_DAYS.items():
-        expr = expr.when(label == name, F.date_sub(as_of, days))
-    return expr
-
-
 def last_weekday_of_month(d: Column) -> Column:
     """The last Monday-to-Friday day of ``d``'s month (holidays ignored)."""
     end = F.last_day(d)
@@ -153,11 +136,6 @@ def month_ends_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def run_id(ts: Column) -> Column:
-    """Run stamp ``yyyyMMdd_HHmmss`` of a UTC instant."""
-    return F.date_format(to_utc_wall_clock(ts), "yyyyMMdd_HHmmss")
-
-
 def date_stamps(ts: Column) -> Column:
     """ISO timestamp, year, date and run stamp of a UTC instant, as text."""
     wall = to_utc_wall_clock(ts)

@@ -23,12 +23,12 @@ def round2(x: Column | str) -> Column:
     gives 2.67) with ties to even; ``format_number`` does the same, while
     Spark's ``round`` and ``bround`` round the decimal text. Thousands
     separators are removed before the cast, and adding 0.0 turns -0.0 into 0.0.
-    NaN and infinities give NULL.
+    NaN and infinities stay as they are, for the cleaning of a capture to count and remove.
     """
     x = _col(x)
     text = F.regexp_replace(F.format_number(x, 2), ",", "")
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, text.cast("double") + F.lit(0.0))
+    return F.when(finite, text.cast("double") + F.lit(0.0)).otherwise(x)
 
 
 def pct_change(start: Column, end: Column, otherwise: Column | float | None = 0.0) -> Column:

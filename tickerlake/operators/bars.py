@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import as_date, feed_ts_bounds, is_last_weekday_of_month, local_date, utc_date
+from tickerlake.functions.dates import as_date, feed_ts_bounds, is_last_weekday_of_month, last_weekday_of_month, local_date, utc_date
 from tickerlake.functions.numeric import nan_to_null
 from tickerlake.schemas import BAR_COLUMNS, PRICE_FIELDS
 
@@ -76,22 +76,27 @@ def last_bars(feed: DataFrame, end: dt.date) -> DataFrame:
     return dated.groupBy("symbol").agg(best.alias("_bar")).select("symbol", "_bar.*")
 
 
-def last_bars_on(feed: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Each ticker's last bar on or before every one of ``dates``, in its preferred delivery.
+def first_date_from(d: Column, dates: list[dt.date]) -> Column:
+    """The first of ``dates`` on or after ``d``, NULL after the last."""
+    return F.coalesce(*[F.when(d <= F.lit(x), F.lit(x)) for x in sorted(dates)])
 
-    The raw feed is reduced once to the last bar of every span between two of
-    the dates; each date then looks back over its ticker's spans, of which
-    there are no more than dates. ``on`` is the date asked for; a ticker without
-    an earlier bar has no row for it.
+
+def bars_up_to(feed: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Per ticker, ``bars``: what is needed to tell its last bar on or before any of ``dates``.
+
+    The raw feed is reduced once to the last bar (in its preferred delivery) of
+    every span between two of the dates, so no array is longer than ``dates``.
+    :func:`last_bar` reads the answer for one of them.
     """
-    dates = sorted({as_date(d) for d in dates})
-    span = F.coalesce(*[F.when(F.col("trade_date") <= F.lit(d), F.lit(d)) for d in dates])
-    dated = restrict_feed(feed, end=dates[-1]).withColumn("_single", F.col("feed") == F.lit("single"))
+    dated = restrict_feed(feed, end=max(dates)).withColumn("_single", F.col("feed") == F.lit("single"))
     best = F.max_by(F.struct("trade_date", *PRICE_FIELDS), F.struct("trade_date", *_DELIVERY_ORDER))
-    spans = dated.groupBy("symbol", span.alias("_span")).agg(best.alias("_bar")).groupBy("symbol").agg(F.collect_list("_bar").alias("_bars"))
-    known = F.array_max(F.filter("_bars", lambda bar: bar["trade_date"] <= F.col("on")))
-    return (spans.withColumn("on", F.explode(F.array(*[F.lit(d) for d in dates]))).withColumn("_bar", known)
-            .filter(F.col("_bar").isNotNull()).select("on", "symbol", "_bar.*"))
+    return (dated.groupBy("symbol", first_date_from(F.col("trade_date"), dates).alias("_span")).agg(best.alias("_bar"))
+            .groupBy("symbol").agg(F.collect_list("_bar").alias("bars")))
+
+
+def last_bar(bars: Column, on: Column) -> Column:
+    """The bar of :func:`bars_up_to` that was a ticker's last on the date ``on``, NULL without one."""
+    return F.array_max(F.filter(bars, lambda bar: bar["trade_date"] <= on))
 
 
 def daily_bars(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
@@ -110,6 +115,31 @@ def daily_bars(feed: DataFrame, start: dt.date | None = None, end: dt.date | Non
     return bars.select(*BAR_COLUMNS, "fetched_at", *extra)
 
 
+def bars_as_captured(feed: DataFrame, first: dt.date, last: dt.date, delay_days: int = 3) -> DataFrame:
+    """Bars of every month-end capture from ``first`` to ``last`` as known then (``old``) and as known now (``new``).
+
+    A capture at the last weekday of a month reads that month and the one
+    before, from what was fetched until ``delay_days`` later (00:00 UTC). A bar
+    thus belongs to two captures, and one aggregate per bar finds its latest
+    delivery for both of them and for today.
+    """
+    month = F.trunc("trade_date", "month")
+    own, following = last_weekday_of_month(month), last_weekday_of_month(F.add_months(month, 1))
+
+    def known(capture: Column) -> Column:
+        return utc_date("fetched_at") < F.date_add(capture, delay_days)
+
+    bar = F.struct(*[F.col(c) for c in _DELIVERY_ORDER])
+    start = (as_date(first).replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    dated = restrict_feed(feed, start, last).withColumn("_single", F.col("feed") == F.lit("single"))
+    states = dated.groupBy("symbol", "trade_date").agg(
+        F.max(bar).alias("new"), F.max(F.when(known(own), bar)).alias("_own"), F.max(F.when(known(following), bar)).alias("_following"))
+    captures = F.inline(F.array(F.struct(own.alias("snapshot_date"), F.col("_own").alias("old")),
+                                F.struct(following.alias("snapshot_date"), F.col("_following").alias("old"))))
+    return (states.select("symbol", "trade_date", "new", captures)
+            .filter((F.col("trade_date") <= F.col("snapshot_date")) & F.col("snapshot_date").between(F.lit(as_date(first)), F.lit(as_date(last)))))
+
+
 def complete_bars(bars: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Bars with every one of ``subset`` (default: open, high, low, close, volume) present."""
     return bars.dropna(subset=subset or PRICE_FIELDS)

@@ -81,3 +81,28 @@ def curate_master(companies: DataFrame) -> DataFrame:
     located = F.min_by("hq", F.when(F.col("hq").isNotNull(), F.col("row_no")))
     return curated.groupBy("ticker").agg(first.alias("_first"), located.alias("_hq")).select("_first.row_no", "ticker", *[
         F.col(f"_first.{c}") for c in rest if c != "row_no"], "_hq.hq_lat", "_hq.hq_lon")
+
+
+def resolve_tickers(companies: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Every master row with ``feed_symbol``, the feed symbol it means, and ``method``, the rule that found it.
+
+    'exact': the ticker is a feed symbol as it stands; 'trimmed': it is one
+    without the white space around it. A row without ticker goes by its plain
+    symbol, compared with feed symbols less their exchange suffix: 'base' when
+    one fits and 'ambiguous' when several do. Everything else is 'none'.
+    ``symbols`` holds the distinct feed symbols, so no join adds rows.
+    """
+    ticker, plain = F.col("YahooSymbolClean"), blank_to_null("symbol")
+    trimmed = blank_to_null("YahooSymbolClean")
+    base = F.regexp_replace("symbol", r"\.[^.]*\z", "")
+    listings = symbols.groupBy(base.alias("_base")).agg(F.count(F.lit(1)).alias("_listings"), F.min("symbol").alias("_only"))
+    found = (companies.withColumns({"_trimmed": trimmed, "_plain": F.when(trimmed.isNull(), plain)})
+             .join(symbols.select(F.col("symbol").alias("_exact")), ticker == F.col("_exact"), "left")
+             .join(symbols.select(F.col("symbol").alias("_match")), F.col("_trimmed") == F.col("_match"), "left")
+             .join(listings, F.col("_plain") == F.col("_base"), "left"))
+    blank = F.col("_trimmed").isNull()
+    method = (F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_match").isNotNull(), "trimmed")
+              .when(blank & (F.col("_listings") == 1), "base").when(blank & (F.col("_listings") > 1), "ambiguous").otherwise("none"))
+    match = (F.when(F.col("method") == "exact", F.col("_exact")).when(F.col("method") == "trimmed", F.col("_match"))
+             .when(F.col("method") == "base", F.col("_only")))
+    return found.withColumn("method", method).withColumn("feed_symbol", match).select(*companies.columns, "feed_symbol", "method")

@@ -26,17 +26,17 @@ def _when(cond: Column, name: str) -> Column:
     return F.when(cond, F.col(name))
 
 
-def _month_aggs(cond: Column, tag: str) -> list[Column]:
-    """Raw aggregates of the bars matching ``cond``, named ``{tag}_*``."""
+def _month_aggs(cond: Column, tag: str, bar: str = "") -> list[Column]:
+    """Raw aggregates of the bars matching ``cond``, named ``{tag}_*``; ``bar`` is the prefix of their price columns."""
     return [
         F.count_if(cond).alias(f"{tag}_n"),
-        F.min_by("open", F.when(cond, _d())).alias(f"{tag}_open"),
-        F.max_by("close", F.when(cond, _d())).alias(f"{tag}_close"),
-        F.max(_when(cond, "high")).alias(f"{tag}_high"),
-        F.min(_when(cond, "low")).alias(f"{tag}_low"),
-        F.sum(_when(cond, "volume")).alias(f"{tag}_volume"),
-        exact_mean(_when(cond, "close")).alias(f"{tag}_avg"),
-        F.stddev_samp(_when(cond, "close")).alias(f"{tag}_std"),
+        F.min_by(f"{bar}open", F.when(cond, _d())).alias(f"{tag}_open"),
+        F.max_by(f"{bar}close", F.when(cond, _d())).alias(f"{tag}_close"),
+        F.max(_when(cond, f"{bar}high")).alias(f"{tag}_high"),
+        F.min(_when(cond, f"{bar}low")).alias(f"{tag}_low"),
+        F.sum(_when(cond, f"{bar}volume")).alias(f"{tag}_volume"),
+        exact_mean(_when(cond, f"{bar}close")).alias(f"{tag}_avg"),
+        F.stddev_samp(_when(cond, f"{bar}close")).alias(f"{tag}_std"),
         F.min(F.when(cond, _d())).alias(f"{tag}_first"),
         F.max(F.when(cond, _d())).alias(f"{tag}_last"),
     ]
@@ -112,13 +112,13 @@ def _reporting_month_aggs(as_of: dt.date) -> list[Column]:
     return _month_aggs(this, "_t") + _month_aggs(prev, "_p")
 
 
-def _reporting_month_pick(min_days: int):
-    use_this = F.col("_t_n") >= min_days
+def _reporting_month_pick(min_days: int, tag: str = ""):
+    use_this = F.col(f"{tag}_t_n") >= min_days
 
     def pick(field: str) -> Column:
-        return F.when(use_this, F.col(f"_t_{field}")).otherwise(F.col(f"_p_{field}"))
+        return F.when(use_this, F.col(f"{tag}_t_{field}")).otherwise(F.col(f"{tag}_p_{field}"))
 
-    has_month = use_this | (F.col("_p_n") > 0)
+    has_month = use_this | (F.col(f"{tag}_p_n") > 0)
     return pick, has_month
 
 
@@ -138,6 +138,32 @@ def monthly_metrics(bars: DataFrame, as_of: dt.date, min_days: int = 5) -> DataF
     return agg.filter(has_month).select("symbol", *_month_figures(pick))
 
 
+def restated_months(versions: DataFrame, min_days: int = 5) -> DataFrame:
+    """Captures whose monthly figures changed between two states of the bars.
+
+    ``versions`` has a row per (snapshot_date, symbol, trade_date) of the two
+    months before each capture, with the bar as ``old`` and as ``new``, NULL
+    where that state lacks it. Each state chooses its own reporting month.
+    Without old figures the old values are NULL and the capture counts as changed.
+    """
+    this = _d() >= F.trunc("snapshot_date", "month")
+    aggs, sides = [], {}
+    for side in ("old", "new"):
+        there = F.col(side).isNotNull()
+        aggs += _month_aggs(there & this, f"{side}_t", f"{side}.") + _month_aggs(there & ~this, f"{side}_p", f"{side}.")
+        pick, has_month = _reporting_month_pick(min_days, side)
+        sides[side] = (has_month, {f: F.when(has_month, pick(f)) for f in ("open", "close", "high", "low", "n")}
+                       | {"volume": F.when(has_month, F.coalesce(pick("volume"), F.lit(0)))})
+    (had, old), (has, new) = sides["old"], sides["new"]
+    same = had
+    for f in old:
+        same = same & old[f].eqNullSafe(new[f])
+    shown = {"close": "close", "volume": "volume", "days": "n"}
+    return (versions.groupBy("snapshot_date", "symbol").agg(*aggs).filter(has & ~same)
+            .select("snapshot_date", "symbol", *[figures[f].alias(f"{side}_{name}") for name, f in shown.items()
+                                                 for side, figures in (("old", old), ("new", new))]))
+
+
 def period_metrics(bars: DataFrame, as_of: dt.date, period: str) -> DataFrame:
     """Close-to-close change, high, low, mean close, volume and close deviation over one trailing period.
 

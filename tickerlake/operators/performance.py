@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import as_date, calendar_period_start
+from tickerlake.operators.bars import scan_bars
 from tickerlake.operators.ranking import with_positions
 
 POSITION_COLUMNS = ["symbol", "start_price", "end_price", "shares", "start_value", "end_value",
@@ -75,6 +76,59 @@ def benchmark_returns(bars: DataFrame, benchmarks: list[str], as_of: dt.date, pe
                          (inv * (F.lit(1.0) + ret) - inv).alias("profit"))
 
 
+def portfolio_value_history(bars: DataFrame, symbols: DataFrame, as_of: dt.date, period: str = "6M",
+                            investment: float = 100.0) -> DataFrame:
+    """Value of the equal-dollar portfolio on every day of the period on which one of its positions trades.
+
+    A position is worth its shares times its last close so far, and its start
+    value before its first one. Each close therefore moves the total by its
+    change since the position's previous close, and the totals are the running
+    sum of these changes per day: markets closed on a day keep their prices
+    without a row for every position and day.
+    """
+    start, end = period_range(as_of, period)
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = (scan_bars(bars, symbols, start, end).filter(F.col("close").isNotNull())
+              .withColumn("_first", F.first("close").over(by_date)).withColumn("_previous", F.lag("close").over(by_date))
+              .filter(F.col("_first") > 0))
+    inv = F.lit(float(investment))
+    change = inv / F.col("_first") * (F.col("close") - F.coalesce("_previous", "close"))
+    days = closes.groupBy("trade_date").agg(
+        F.sum(change).alias("_change"), F.count_if(F.col("_previous").isNull()).alias("_begun"), F.count(F.lit(1)).alias("priced"))
+    # One row per trading day of the period reaches these windows.
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total_start = inv * F.sum("_begun").over(Window.partitionBy())
+    valued = (days.withColumn("_start", total_start).withColumn("total_value", F.col("_start") + F.sum("_change").over(so_far))
+              .withColumn("_peak", F.max("total_value").over(so_far)))
+    total = F.col("total_value")
+    return valued.select("trade_date", "total_value", F.when(inv > 0, total / F.col("_start")).alias("growth"),
+                         F.when(inv > 0, total / F.col("_peak")).alias("of_peak"), "priced")
+
+
+def benchmark_beta(bars: DataFrame, benchmark: str, as_of: dt.date, period: str = "5Y") -> DataFrame:
+    """Beta and correlation of every ticker's returns with the benchmark's.
+
+    Returns run between successive dates on which both have a close above zero,
+    so a ticker that trades on other days is compared over equal spans. The
+    benchmark's closes are one row per trading day and travel to the bars.
+    """
+    start, end = period_range(as_of, period)
+    closes = scan_bars(bars, None, start, end, ["close"]).filter(F.col("close") > 0)
+    market = closes.filter(F.col("symbol") == benchmark).select("trade_date", F.col("close").alias("_market"))
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    moves = closes.join(F.broadcast(market), "trade_date").select(
+        "symbol", (F.col("close") / F.lag("close").over(by_date) - 1).alias("_own"),
+        (F.col("_market") / F.lag("_market").over(by_date) - 1).alias("_market"))
+    own, other = F.col("_own"), F.col("_market")
+    figures = moves.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_dates"), F.count(own).alias("returns"), F.covar_pop(own, other).alias("_covariance"),
+        F.var_pop(other).alias("_variance"), (F.stddev_pop(own) * F.stddev_pop(other)).alias("_spread"),
+        (F.min(own) < F.max(own)).alias("_moves"), (F.min(other) < F.max(other)).alias("_market_moves"))
+    return figures.filter(F.col("_dates") >= 2).select(
+        "symbol", "returns", F.when(F.col("_market_moves"), F.try_divide("_covariance", "_variance")).alias("beta"),
+        F.when(F.col("_market_moves") & F.col("_moves"), F.try_divide("_covariance", "_spread")).alias("correlation"))
+
+
 def rank_by_return(positions: DataFrame) -> DataFrame:
     """Positions numbered from 0 by falling return (missing last), ties by symbol."""
     ranked = with_positions(positions, [F.col("return_pct").desc_nulls_last(), F.col("symbol").asc()], name="rank")

@@ -60,13 +60,37 @@ def history_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return as_of - dt.timedelta(days=CAPTURE_HISTORY_DAYS), as_of
 
 
-def failed_tickers(requested: DataFrame, history: DataFrame, metrics: DataFrame) -> DataFrame:
+def ticker_coverage(companies: DataFrame, dated_feed: DataFrame, as_of: dt.date, min_days: int = 5) -> DataFrame:
+    """Per requested ticker, ``records``, its master rows, and ``outcome``: what a capture at ``as_of`` finds for it.
+
+    'metrics' when its bars fill a reporting month, 'no_month_bars' when only
+    older ones exist in the capture's history, else 'no_history'; NULL for the
+    rows without ticker. The feed needs no ingest for this: one aggregate per
+    symbol counts the distinct dates of the month, of which there are at most 31.
+    ``companies`` carries ``_key`` and ``dated_feed`` the trade dates of the feed.
+    """
+    as_of = as_date(as_of)
+    start, _ = history_window(as_of)
+    d, month = F.col("trade_date"), F.lit(as_of.replace(day=1))
+    days = (dated_feed.filter(d.between(F.lit(start), F.lit(as_of))).groupBy("symbol")
+            .agg(F.size(F.collect_set(F.when(d >= month, d))).alias("_this"),
+                 F.max((d >= F.add_months(month, -1)) & (d < month)).alias("_previous")))
+    outcome = (F.when(F.col("_key").isNull(), F.lit(None)).when(F.col("symbol").isNull(), F.lit("no_history"))
+               .when((F.col("_this") >= min_days) | F.col("_previous"), F.lit("metrics")).otherwise(F.lit("no_month_bars")))
+    tickers = companies.groupBy("_key").agg(F.count(F.lit(1)).alias("records"))
+    return tickers.join(days, F.col("_key") == F.col("symbol"), "left").select(F.col("_key").alias("ticker"), "records", outcome.alias("outcome"))
+
+
+def failed_tickers(coverage: DataFrame) -> DataFrame:
     """Requested tickers without metrics: 'no_history' (no bar in the history) or 'no_month_bars'."""
-    missing = requested.join(metrics.select(F.col("symbol").alias("ticker")), "ticker", "left_anti")
-    traded = history.select(F.col("symbol").alias("ticker")).distinct().withColumn("_seen", F.lit(True))
-    return (missing.join(traded, "ticker", "left")
-            .select("ticker", F.when(F.col("_seen"), F.lit("no_month_bars"))
-                    .otherwise(F.lit("no_history")).alias("reason")))
+    return coverage.filter(F.col("outcome") != "metrics").select("ticker", F.col("outcome").alias("reason"))
+
+
+def coverage_summary(coverage: DataFrame) -> DataFrame:
+    """One row: master records, distinct tickers requested, tickers with metrics and failed ones."""
+    return coverage.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.count("ticker").alias("tickers_requested"),
+                        F.count_if(F.col("outcome") == "metrics").alias("tickers_with_metrics"),
+                        F.count_if(F.col("outcome") != "metrics").alias("tickers_failed"))
 
 
 def capture_summary(capture: DataFrame) -> DataFrame:

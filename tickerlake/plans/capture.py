@@ -32,17 +32,6 @@ def master_with_order(spark: SparkSession, root: str) -> DataFrame:
     return tables.with_file_order(tables.read_companies(spark, root))
 
 
-def _capture_parts(spark: SparkSession, root: str, as_of: dt.date, daily: DataFrame | None = None):
-    as_of = as_date(as_of)
-    companies = master_with_order(spark, root)
-    requested = M.distinct_tickers(companies)
-    start, end = S.history_window(as_of)
-    history = bars(spark, root, start, end, daily).join(
-        requested.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
-    metrics = X.capture_metrics(history, as_of)
-    return companies, requested, history, metrics
-
-
 def capture_uncleaned(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                       daily: DataFrame | None = None) -> DataFrame:
     """The capture before its cleaning, still carrying ``_key`` and ``_matched``.
@@ -51,7 +40,10 @@ def capture_uncleaned(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
     window; without it the bars are ingested from the feed under ``root``.
     """
     as_of = as_date(as_of)
-    companies, _, _, metrics = _capture_parts(spark, root, as_of, daily)
+    companies = master_with_order(spark, root)
+    requested = M.distinct_tickers(companies).select(F.col("ticker").alias("symbol"))
+    start, end = S.history_window(as_of)
+    metrics = X.capture_metrics(bars(spark, root, start, end, daily).join(requested, "symbol", "left_semi"), as_of)
     profile = snapshot_profile_raw(spark, root, as_of)
     rows = S.capture_metric_rows(metrics, profile, as_of)
     snap = S.join_snapshot(M.with_ticker_key(companies), rows)
@@ -96,6 +88,15 @@ def master_curation(spark: SparkSession, root: str) -> DataFrame:
     return M.curate_master(master_with_order(spark, root))
 
 
+def resolve_master_tickers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The feed symbol that each master row means and how it was found; rows without one are written to ``out`` whole."""
+    out = out or config.table_dir(spark, root, "unresolved_tickers")
+    symbols = tables.read_bar_feed(spark, root).select("symbol").distinct()
+    resolved = materialize(M.resolve_tickers(master_with_order(spark, root), symbols))
+    write_table(resolved.filter(F.col("feed_symbol").isNull()), out)
+    return resolved.select("row_no", "feed_symbol", "method")
+
+
 def stale_tickers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                   max_age_days: int = 10) -> DataFrame:
     """Master tickers whose latest bar is older than ``max_age_days`` before ``as_of``, or missing."""
@@ -161,15 +162,19 @@ def recommendation_changes(spark: SparkSession, root: str) -> DataFrame:
     return P.recommendation_changes(tables.read_profile_pulls(spark, root))
 
 
+def _coverage(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    dated = restrict_feed(tables.read_bar_feed(spark, root), S.history_window(as_of)[0], as_of)
+    return S.ticker_coverage(M.with_ticker_key(tables.read_companies(spark, root)), dated, as_of)
+
+
 def failed_tickers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Requested tickers that got no metrics, with the reason."""
-    _, requested, history, metrics = _capture_parts(spark, root, as_of)
-    return S.failed_tickers(requested, history, metrics)
+    return S.failed_tickers(_coverage(spark, root, as_of))
 
 
 def capture_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row: master records, tickers requested, tickers with metrics, tickers failed."""
-    return S.capture_summary(capture_uncleaned(spark, root, as_of))
+    return S.coverage_summary(_coverage(spark, root, as_of))
 
 
 def infinity_audit(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

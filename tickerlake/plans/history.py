@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,12 +13,15 @@ from tickerlake import config
 from tickerlake.functions.dates import as_date, last_weekday_of_month_py, month_ends_between
 from tickerlake.operators import history as H
 from tickerlake.operators import snapshot as S
+from tickerlake.operators.bars import bars_as_captured
 from tickerlake.operators.cleaning import clean_snapshot
+from tickerlake.operators.metrics import restated_months
 from tickerlake.operators.universe import latest_capture
 from tickerlake.plans.capture import capture_uncleaned
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import snapshots as SN
 from tickerlake.sources import tables
+from tickerlake.sources import versions as VS
 from tickerlake.sources.store import materialize
 
 _SHOWN = ["YahooSymbolClean", "snapshot_date", "run_ts", "current_price", "market_cap"]
@@ -154,3 +158,46 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
     return hist.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_distinct("ticker").alias("tickers_with_metrics"))
 
+
+
+def snapshot_restatements(spark: SparkSession, root: str, delay_days: int = 3, first: dt.date = dt.date(2023, 1, 1),
+                          last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Month-end figures that bars fetched ``delay_days`` or more after their capture have changed since."""
+    dates = month_ends_between(as_date(first), as_date(last))
+    return restated_months(bars_as_captured(tables.read_bar_feed(spark, root), dates[0], dates[-1], delay_days))
+
+
+def versioned_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish every capture run of the archive as a version of the snapshot history and report on each version.
+
+    A run replaces the snapshot dates it brings. Runs already published are left
+    alone, so a stopped job goes on where it ended. Every version is read with
+    ``versions.read_part(spark, out, "history", version)``.
+    """
+    out = out or config.table_dir(spark, root, "versioned_history")
+    archive = _archive(spark, root).withColumn("run", F.unix_micros("run_ts")).withColumn("day", F.col("snapshot_date").cast("string"))
+    done = {r.label for r in VS.versions(spark, out).select("label").distinct().collect()}
+    # One row per stored run and date.
+    found = archive.select("run", "day").distinct().collect()
+    new = sorted({r.run for r in found if str(r.run) not in done})
+    if new:
+        folder = uuid.uuid4().hex
+        archive.filter(F.col("run").isin(new)).write.partitionBy("run", "day").parquet(f"{out}/{folder}")
+        brought = {run: {f"history/{r.day}": f"{folder}/run={run}/day={r.day}" for r in found if r.run == run} for run in new}
+        VS.publish(spark, out, [(str(run), brought[run]) for run in new])
+    return _version_report(spark, out)
+
+
+def _version_report(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of every version from one reading of the stored files: a part counts in each version that lists it."""
+    listed = VS.versions(spark, out)
+    paths = sorted(r.path for r in listed.select("path").distinct().collect())
+    place = F.regexp_extract(F.col("_metadata.file_path"), r"([0-9a-f]{32}/run=[^/]*/day=[^/]*)/[^/]*$", 1)
+    stored = spark.read.option("mergeSchema", "true").parquet(*[f"{out}/{p}" for p in paths])
+    counts = stored.groupBy(place.alias("path"), "snapshot_date", "YahooSymbolClean").agg(F.count(F.lit(1)).alias("_rows"))
+    current = listed.agg(F.max("version")).first()[0]
+    return (listed.join(counts, "path").groupBy("version", "label")
+            .agg(F.count_distinct("snapshot_date").alias("snapshot_dates"), F.sum("_rows").alias("rows"),
+                 F.count_distinct("YahooSymbolClean").alias("tickers"))
+            .select("version", F.timestamp_micros(F.col("label").cast("long")).alias("run_ts"), "snapshot_dates", "rows", "tickers",
+                    (F.col("version") == current).alias("is_current")))

@@ -74,3 +74,17 @@ def industry_performance(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     uni = universe(spark, root)
     positions = PF.position_returns(_period_bars(spark, root, as_of, period), uni, as_of, period, investment)
     return PF.industry_performance(positions, uni)
+
+
+def portfolio_value_history(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "6M",
+                            investment: float = 100.0, country: str | None = None, industry: str | None = None,
+                            exchange: str | None = None, symbols=(), daily: DataFrame | None = None) -> DataFrame:
+    """Day-by-day value of the equal-dollar portfolio, its growth and its distance from the highest value so far."""
+    chosen = U.filter_universe(universe(spark, root), country, industry, exchange, symbols)
+    return PF.portfolio_value_history(_period_bars(spark, root, as_of, period, daily), chosen, as_of, period, investment)
+
+
+def benchmark_beta(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, period: str = "5Y",
+                   benchmark: str = "QZWLD", daily: DataFrame | None = None) -> DataFrame:
+    """How strongly every ticker's returns follow the benchmark's over the period."""
+    return PF.benchmark_beta(_period_bars(spark, root, as_of, period, daily), benchmark, as_of, period)

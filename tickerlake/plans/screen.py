@@ -54,7 +54,7 @@ def rsi_series(spark: SparkSession, root: str, period: int = 14) -> DataFrame:
 
 def sma_crossover_events(spark: SparkSession, root: str) -> DataFrame:
     """Bars where SMA20 crosses SMA50."""
-    return I.sma_crossover_events(I.moving_averages(bars(spark, root)))
+    return I.sma_crossover_events(bars(spark, root))
 
 
 def _window_bars(spark: SparkSession, root: str, as_of: dt.date, months: int) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import config
-from tickerlake.functions.dates import as_date
+from tickerlake.functions.dates import add_months, as_date, month_ends_between, utc_date
 from tickerlake.operators import valuation as V
-from tickerlake.operators.bars import last_bars
+from tickerlake.operators.bars import bars_up_to, first_date_from, last_bar, last_bars
 from tickerlake.operators.metrics import latest_quote
 from tickerlake.operators.profiles import latest_profiles
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
@@ -93,3 +93,38 @@ def implied_discount_rate(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     """Discount rate at which each company's value per share equals its price."""
     return V.implied_discount_rate(base_cash_flow(spark, root), _quotes(spark, root, as_of), growth, years,
                                    terminal_growth)
+
+
+def _known_on(df: DataFrame, since: Column, dates: list[dt.date]) -> DataFrame:
+    """A copy of every row for each of ``dates`` on or after the date ``since`` when it became known."""
+    later = F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d >= since)
+    return df.withColumn("valued_on", F.explode(later))
+
+
+def valuation_backtest(spark: SparkSession, root: str, horizon: int = 6, threshold: float = 0.30,
+                       first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 6, 30), growth: float = 0.03,
+                       years: int = 10, discount: float = 0.10, terminal_growth: float = 0.02) -> DataFrame:
+    """Verdicts of every month end with what was known then, and the mean return over the next ``horizon`` months.
+
+    Cash flows count from the end of their period and profiles from the day of
+    their pull. All dates are valued in one pass: annual statements and the last
+    pull before each date are copied to the dates that know them, and every
+    ticker carries its last bar before each date.
+    """
+    dates = month_ends_between(as_date(first), as_date(last))
+    keys = ("valued_on", "symbol")
+    items = (V.FREE_CASH_FLOW, V.OPERATING_CASH_FLOW, V.CAPITAL_EXPENDITURES)
+    statements = cashflow_statements(spark, root).filter(F.col("line_item").isin(*items))
+    flows = V.free_cash_flow(_known_on(statements, F.col("period_end"), dates), keys)
+    pulled = tables.read_profile_pulls(spark, root).withColumn("_until", first_date_from(utc_date("fetched_at"), dates))
+    newest = latest_profiles(pulled.filter(F.col("_until").isNotNull()), keys=("symbol", "_until"))
+    profiles = latest_profiles(_known_on(newest, F.col("_until"), dates).drop("_until"), keys=keys)
+    base = V.base_cash_flow(flows, profiles, keys=keys).filter("usable")
+    values = V.with_intrinsic_value(base, growth, years, discount, terminal_growth)
+    priced = values.join(bars_up_to(tables.read_bar_feed(spark, root), [x for d in dates for x in (d, add_months(d, horizon))]), "symbol")
+    then, later = (last_bar(F.col("bars"), on) for on in (F.col("valued_on"), F.add_months("valued_on", horizon)))
+    judged = V.with_verdict(priced.withColumns({"price": then["close"], "_later": later}), threshold).filter(F.col("verdict").isNotNull())
+    change = F.when((F.col("price") > 0) & (F.col("_later.trade_date") > F.col("valued_on")),
+                    (F.col("_later.close") - F.col("price")) / F.col("price") * F.lit(100.0))
+    return (judged.withColumn("_return", change).groupBy("valued_on", "verdict")
+            .agg(F.count(F.lit(1)).alias("companies"), F.count("_return").alias("returns"), F.avg("_return").alias("mean_return_pct")))

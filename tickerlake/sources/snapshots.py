@@ -31,18 +31,18 @@ def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date) -> None:
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole dated history, schemas of older snapshots merged, partition columns typed."""
-    spark_df = (spark.read.option("mergeSchema", "true")
-                .option("basePath", root).parquet(root))
-    return spark_df.select(*[F.col(c).cast(_PARTITION_TYPES[c]).alias(c) if c in _PARTITION_TYPES else F.col(c)
-                             for c in spark_df.columns])
+    return _typed(spark.read.option("mergeSchema", "true").option("basePath", root).parquet(root))
+
+
+def _typed(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(c).cast(_PARTITION_TYPES[c]).alias(c) if c in _PARTITION_TYPES else F.col(c) for c in df.columns])
 
 
 def read_snapshot_date(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """One stored date, read through partition pruning."""
+    """One stored date; only the files of its partition are opened."""
     as_of = as_date(as_of)
-    hist = read_history(spark, root)
-    return hist.filter((F.col("year") == as_of.year) & (F.col("month") == as_of.month)
-                       & (F.col("snapshot_date") == F.lit(as_of)))
+    partition = f"{root}/year={as_of.year}/month={as_of.month}/snapshot_date={as_of}"
+    return _typed(spark.read.option("mergeSchema", "true").option("basePath", root).parquet(partition))
 
 
 def stored_dates(spark: SparkSession, root: str) -> set[dt.date]:
