@@ -1,8 +1,8 @@
 """Best-fit packing of tokenised documents into training sequences.
 
 Pieces are packed in groups of bounded size. Nearly full sequences are finished;
-the others travel on as single items and are packed again in fewer groups, until
-a pass no longer saves sequences.
+the others travel on as single items and are packed again in fewer groups, down
+to a single one.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ LENGTH = 2048
 END_ID = 0
 #: Items that one task packs.
 GROUP_ITEMS = 50_000
+#: Share of the open sequences that a pass over several groups must save for another one to follow.
+LEAST_SAVING = 0.001
 #: Free tokens up to which a sequence is finished before the last pass.
 NEARLY_FULL = 2
 
@@ -91,18 +93,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = LENGTH) -> D
             "members": pa.array([[m for i in g for m in members[i]] for g in groups], pa.list_(pa.int64())),
             "lengths": pa.array([[m for i in g for m in lengths[i]] for g in groups], pa.list_(pa.int64()))})
 
-    done, before, least = [], None, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = items.count()
-    groups = max(least, -(-count // GROUP_ITEMS))
-    while count and (before is None or groups > 1 or count < before):
+    done, count = [], items.count()
+    while count:
+        groups = -(-count // GROUP_ITEMS)
         spread = items.withColumn("group", F.pmod(F.xxhash64("id", F.lit(count)), F.lit(groups)))
         packed = materialize(spread.groupBy("group").applyInArrow(pack, "id long, fill long, members array<long>, lengths array<long>"))
         done.append(packed.where(F.col("fill") >= capacity - NEARLY_FULL))
         items = packed.where(F.col("fill") < capacity - NEARLY_FULL)
         before, count = count, items.count()
-        if groups == 1 or count > 0.99 * before:
+        # Sequences that no longer fit into one group and hardly merge are full of pieces too large to share one.
+        if groups == 1 or count > GROUP_ITEMS and count > (1 - LEAST_SAVING) * before:
             break
-        groups = max(-(-count // GROUP_ITEMS), groups // 8, 1)
     for part in [*done, items]:
         offsets = F.expr("transform(sequence(1, size(members)), i -> struct(members[i - 1] AS item, id AS sequence_id, "
                          "aggregate(slice(lengths, 1, i - 1), 0L, (s, x) -> s + x) AS offset))")
