@@ -38,13 +38,19 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(spans | {m.span(m.lastindex) for m in ASSIGNED.finditer(text)})
 
 
+def is_spoken(letters: str) -> bool:
+    """True for letters that read like words: a vowel, and never more than five consonants in a row (three first, two last)."""
+    first, *rest = re.split("[aeiou]+", letters.lower())
+    return bool(rest) and len(first) <= 3 and len(rest[-1]) <= 2 and all(len(run) <= 5 for run in rest[:-1])
+
+
 def features(value: str, before: str, after: str, path: str) -> list[float]:
     """Length, character transitions, dictionary coverage, path and neighbouring words of a candidate."""
     kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value)
     switches = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(kinds) - 1)
     near = {w.lower() for w in re.findall(r"[A-Za-z]{3,}", before + " " + after)}
     parts = re.findall(r"[A-Za-z]{4,}", value)
-    spoken = sum(len(p) for p in parts if p.lower() in near or re.fullmatch(r"(?i)(?:[^aeiou]{0,3}[aeiou]{1,2}[^aeiou]{0,2})+", p))
+    spoken = sum(len(p) for p in parts if p.lower() in near or is_spoken(p))
     return [len(value), switches, kinds.count("d") / len(kinds), kinds.count("s") / len(kinds),
             len(set(value)) / len(value), spoken / len(value), bool(TEST_PATH.search(path)),
             bool(SECRET_WORDS.search(before)), bool(HARMLESS_WORDS.search(before)), bool(re.search(r"[=:]\s*[\"']?$", before)),
@@ -176,6 +182,9 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: secrets are masked; every document stays."""
-    masked = scan_secrets(docs)
-    return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """Pipeline stage: secrets are masked and n_chars, where the table has it, follows; every document and column stays."""
+    own = {n: f"input_{n}" for n in ("n_candidates", "secrets") if n in docs.columns}
+    masked = scan_secrets(docs.withColumnsRenamed(own))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return masked.drop("n_candidates", "secrets").withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)

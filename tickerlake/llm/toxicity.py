@@ -212,6 +212,8 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: documents with a toxicity of 0.5 or more go."""
+    """Pipeline stage: documents with a toxicity of 0.5 or more go; every column stays as it is."""
+    own = {n: f"input_{n}" for n in ("toxicity", "toxicity_votes") if n in docs.columns}
     model = fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~_held_out()))
-    return toxicity_scores(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    clean = toxicity_scores(docs.withColumnsRenamed(own), model).where("toxicity < 0.5").drop("toxicity", "toxicity_votes")
+    return clean.withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
