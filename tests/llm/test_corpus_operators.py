@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -193,3 +194,68 @@ def test_sequences_are_gapless_and_few(docs):
         ends = np.cumsum([0, *[n for _, n in sorted(parts)]])
         assert [a for a, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 512
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
+
+
+def test_few_documents_share_one_sequence_whatever_the_partitions(spark):
+    rows = spark.createDataFrame([(i, "six made up words of text") for i in range(10)], "doc_id long, text string").repartition(7)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        assert len({r.sequence_id for r in packing.pack_documents(rows, TOKENIZER).collect()}) == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("items", [50, 400])
+def test_sequences_reach_the_lower_bound(spark, monkeypatch, items):
+    # Small groups, so that open sequences travel through several passes.
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 100)
+    draw = random.Random(items)
+    rows = spark.createDataFrame([(i, prose(draw.randint(1, 90), i)) for i in range(items)], "doc_id long, text string")
+    packed = packing.pack_documents(rows, TOKENIZER, 512).collect()
+    bound = -(-sum(r.length for r in packed) // 512)
+    assert bound <= len({r.sequence_id for r in packed}) <= 1.01 * bound + 1
+
+
+def test_long_names_are_judged_in_linear_time():
+    # Made-up identifiers, no secrets.
+    began = time.perf_counter()
+    for name in ["internationalizationConfigurationManagerStrength1", "a" * 100_000 + "1", "strength" * 12_500 + "1"]:
+        secret_scan.features(name, "token = ", "", "src/app.py")
+        assert secret_scan.candidates(f"token = {name}")
+    assert time.perf_counter() - began < 3
+    old = re.compile(r"(?i)(?:[^aeiou]{0,3}[aeiou]{1,2}[^aeiou]{0,2})+")
+    draw = random.Random(5)
+    for word in ("".join(draw.choices("aeBcdf", k=draw.randint(1, 12))) for _ in range(2000)):
+        assert secret_scan.is_spoken(word) == bool(old.fullmatch(word))
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, sf001):
+    rows = spark.createDataFrame([(1, "password = \"Tr0ub4dor&3x\"", "mine", 0.25), (2, "plain text", None, None)], "doc_id long, text string, secrets string, toxicity double")
+    masked = {r.doc_id: r for r in secret_scan.mask_secrets(spark, rows, "").collect()}
+    assert masked[1].secrets == "mine" and secret_scan.MASK in masked[1].text and masked[2].text == "plain text"
+    clean = toxicity.drop_toxic(spark, rows, sf001)
+    assert clean.columns == rows.columns and {r.toxicity for r in clean.collect()} <= {0.25, None}
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><p>One</p><svg/><p>Two</p><svg viewBox=x /><p>Three</p></article>", ["One", "Two", "Three"]),
+    ("<article><img alt=Bob's src=x><p>One</p><p>Two isn't</p></article>", ["One", "Two isn't"]),
+    ("<div class='a > b'><p title=\"x > y\">One</p></div>", ["One"]), ("<p>1 < 2 and 3 > 2</p>", ["1 < 2 and 3 > 2"])])
+def test_markup_that_is_common_on_pages(page, want):
+    assert [text for text, _ in main_text.blocks(page)] == want
+
+
+def test_a_list_inside_a_list_leaves_its_container_open():
+    page = "<div class=comments><ul><li>a<ul><li>b<li>c</ul><li>d</ul><p>e<p>f</div><p>g"
+    found = main_text.blocks(page)
+    assert [t for t, _ in found] == list("abcdefg")
+    assert [".comments" in path for _, path in found] == [True] * 6 + [False]
+    assert found[3][1] == found[0][1]
+
+
+def test_broken_markup_is_read_in_linear_time():
+    began = time.perf_counter()
+    for piece in ["<a \"", "<a b=\"", "<!", "<div>x", "</", "<a b='c", "<svg", "<p><b>", "<li>", "<!--"]:
+        main_text.blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - began < 60

@@ -12,6 +12,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.words import slices
 
-PIECE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<")
+#: A comment, an element without readable text, a tag (a quote opens a value only after "="), other markup or text.
+#: No part is read twice, so broken markup takes no longer than any other.
+PIECE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(script|style|template|title|textarea|svg)\b[^>]*+(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+                   r"|<(/?)([a-z][a-z0-9]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|[^<]+|<")
 NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that a following element of the same kind ends.
-SELF_CLOSING = set("p li dt dd tr td th option".split())
+#: Elements that end an open one of their own kind: what they end, and what keeps an outer one open.
+_BOXES = set("div section article aside main header footer nav form blockquote table ul ol li dl dd td th".split())
+ENDS = {"p": ({"p"}, _BOXES), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+        "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 #: What a select can hold; any other block ends one that was left open.
 IN_SELECT = set("option optgroup hr".split())
 #: Parts of a page that end a noscript left open.
@@ -35,14 +40,38 @@ SECTIONS = set("article main section header nav footer aside h1".split())
 PATH, WORDS, HIDDEN, PAGES, EPOCHS = 256, 32, 16, 800, 10
 
 
+class _Open:
+    """The elements open at a place of a page, with the number of times each tag and name occurs among them."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, list[str]]] = []
+        self.tags: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+
+    def add(self, tag: str, names: list[str]) -> None:
+        self.stack.append((tag, names))
+        self.tags[tag] += 1
+        self.names.update(names)
+
+    def end(self, tags: set[str], within: set[str] = frozenset()) -> None:
+        """Close the innermost element among ``tags`` and all inside it, unless one of ``within`` lies between."""
+        if any(self.tags[t] for t in tags):
+            at = next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] in tags or self.stack[i][0] in within)
+            if self.stack[at][0] in tags:
+                for tag, names in self.stack[at:]:
+                    self.tags[tag] -= 1
+                    self.names.subtract(names)
+                del self.stack[at:]
+
+
 def blocks(page: str | None) -> list[tuple[str, tuple[str, ...]]]:
     """(text, tags and class names above it) of every leaf block in page order."""
-    found, stack, text = [], [], []
+    found, above, text = [], _Open(), []
 
     def end() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            found.append((words, tuple(dict.fromkeys(n for _, names in stack for n in names))))
+            found.append((words, tuple(n for n, times in above.names.items() if times)))
         text.clear()
 
     for m in PIECE.finditer(page or ""):
@@ -54,18 +83,17 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...]]]:
         if tag not in INLINE:
             end()
         if m[2]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
+            above.end({tag})
         # A head holds no text besides its title, and its end tag may be missing.
         elif tag not in VOID and tag != "head":
-            ended = [i for i, (t, _) in enumerate(stack) if t == "select" and tag not in INLINE | IN_SELECT or t == "noscript" and tag in SECTIONS]
-            if ended:
-                del stack[ended[0]:]
-            if tag in SELF_CLOSING and any(t == tag for t, _ in stack[-3:]):
-                del stack[max(i for i, (t, _) in enumerate(stack) if t == tag):]
+            if tag not in INLINE | IN_SELECT:
+                above.end({"select"})
+            if tag in SECTIONS:
+                above.end({"noscript"})
+            if tag in ENDS:
+                above.end(*ENDS[tag])
             names = [w.lower() for n in NAMES.finditer(m[4] or "") for w in re.findall(r"[A-Za-z]+", n[1] or n[2] or n[3] or "")]
-            stack.append((tag, [tag, *("." + w for w in names)] if tag not in INLINE else ["a"] if tag == "a" else []))
+            above.add(tag, [tag, *("." + w for w in names)] if tag not in INLINE else ["a"] if tag == "a" else [])
     end()
     return found
 
@@ -76,8 +104,8 @@ def vectors(page: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
         for name in path:
             row[zlib.crc32(name.encode()) % PATH] = 1
         words = text.lower().split()
-        for w in words[:64]:
-            row[PATH + zlib.crc32(w.encode()) % WORDS] += 1 / min(len(words), 64)
+        for w in words:
+            row[PATH + zlib.crc32(w.encode()) % WORDS] += 1 / len(words)
         row[-2:] = np.log1p(len(words)) / 5, 1
     return out
 
