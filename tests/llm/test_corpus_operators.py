@@ -259,3 +259,31 @@ def test_broken_markup_is_read_in_linear_time():
     for piece in ["<a \"", "<a b=\"", "<!", "<div>x", "</", "<a b='c", "<svg", "<p><b>", "<li>", "<!--"]:
         main_text.blocks(piece * (1_000_000 // len(piece)))
     assert time.perf_counter() - began < 60
+
+
+def test_near_duplicate_groups_equal_brute_force(spark):
+    """Random families of edited copies, compared pair by pair."""
+    draw, texts = random.Random(11), []
+    for family in range(12):
+        base = prose(draw.randint(6, 150), 100 + family).split()
+        for _ in range(draw.randint(1, 9)):
+            words = list(base)
+            for place in draw.sample(range(len(words)), draw.randint(0, 1 + len(words) // 25)):
+                words[place] = f"w{draw.random()}"
+            texts.append(" ".join(words[draw.randint(0, 2):]))
+    draw.shuffle(texts)
+    sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group)) and len(set(group)) < len(group)
+
+
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, prose(30, 1)), (1, prose(30, 1)), (2, prose(30, 1)), (3, prose(30, 2)), (None, "x"), (None, "x")]
+    left = near_duplicates.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(repr, left)) == sorted(map(repr, spark.createDataFrame([rows[0], *rows[3:]], "doc_id long, text string").collect()))

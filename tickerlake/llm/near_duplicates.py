@@ -22,6 +22,8 @@ from tickerlake.sources.store import materialize
 SHINGLE = 5
 BANDS, ROWS = 32, 4
 _CHUNK = 40_000
+#: Document ids that are broadcast, at most (some 100 MB a task's process).
+BROADCAST_IDS = 4_000_000
 #: Centres that the largest bucket has in the first round after its ends, and their growth from round to round.
 CENTRES, GROWTH = 8, 32
 
@@ -170,12 +172,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     classes = filled.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     buckets = materialize(classes.select("node", "size", F.explode("bands").alias("band")))
     ends = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = buckets.join(ends, "band")
+    # Most buckets have one member; the others are far fewer rows and are read in every round.
+    met = materialize(buckets.join(ends, "band"))
     pairs = materialize(met.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
                                                      F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))
                         .select("p.*").where("a < b").distinct())
-    members = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node", "left_semi"))
+    members = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    # Up to a checked number the ids travel to the texts; beyond it both are shuffled.
+    wanted = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
     sets = materialize(texts.mapInArrow(_sets, "node long, shingles array<long>"))
     links = _similar(pairs, sets, similarity)
     copies = (filled.join(classes.select("print_a", "print_b", "node"), ["print_a", "print_b"])
@@ -196,6 +201,10 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: one document of each near-duplicate group stays."""
-    gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Pipeline stage: one document of each near-duplicate group stays, and one row of each doc_id; rows without doc_id all stay."""
+    groups = materialize(near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")))
+    once = docs.join(groups.where("NOT kept OR n > 1"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("kept AND n > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
