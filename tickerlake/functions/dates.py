@@ -145,3 +145,17 @@ def date_stamps(ts: Column) -> Column:
         F.date_format(wall, "yyyy-MM-dd").alias("date"),
         F.date_format(wall, "yyyyMMdd_HHmmss").alias("run_id"),
     )
+
+
+def _dates(dates: list[dt.date]) -> Column:
+    return F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+
+
+def date_before(d: Column, dates: list[dt.date]) -> Column:
+    """The last of ``dates`` before ``d``, NULL without one."""
+    return F.array_max(F.filter(_dates(dates), lambda x: x < d))
+
+
+def date_after(d: Column, dates: list[dt.date]) -> Column:
+    """The first of ``dates`` after ``d``, NULL without one."""
+    return F.array_min(F.filter(_dates(dates), lambda x: x > d))

@@ -72,6 +72,17 @@ def null_sentinel(text: Column | str) -> Column:
     return F.when(~text.isin(*NULL_SENTINELS), text)
 
 
+def exact_sum(x: Column | str) -> Column:
+    """Sum of non-null values as DECIMAL to the eighth digit, which absorbs the error of products of prices and counts.
+
+    With a value of 1e15 or more, infinities among them, the plain sum is taken.
+    """
+    x = _col(x)
+    fits = F.abs(x) < 1e15
+    total = F.sum(F.when(fits, x).try_cast("decimal(28,8)")).cast("double")
+    return F.when(F.bool_and(fits), total).otherwise(F.sum(x))
+
+
 def exact_mean(x: Column | str) -> Column:
     """Mean of non-null values, summed exactly (as DECIMAL to the twelfth digit) before one division.
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import as_date, feed_ts_bounds, is_last_weekday_of_month, last_weekday_of_month, local_date, utc_date
+from tickerlake.functions.dates import add_months, as_date, feed_ts_bounds, is_last_weekday_of_month, last_weekday_of_month, local_date, utc_date
 from tickerlake.functions.numeric import nan_to_null
 from tickerlake.schemas import BAR_COLUMNS, PRICE_FIELDS
 
@@ -168,6 +168,29 @@ def scan_bars(bars: DataFrame, symbols: DataFrame | None = None, start: dt.date
     return out
 
 
+def feed_months(feed: DataFrame) -> DataFrame:
+    """Per calendar month of the trading dates: the number of feed rows and a checksum that any further or changed row alters.
+
+    Both are plain sums, so the feed is read once and only a row per month and task is shuffled.
+    """
+    row = F.xxhash64(*feed.columns).cast("decimal(20,0)")
+    month = F.trunc(local_date("bar_ts", "exchange_tz"), "month").alias("month")
+    return feed.groupBy(month).agg(F.count(F.lit(1)).alias("rows"), F.sum(row).cast("string").alias("checksum")).dropna(subset=["month"])
+
+
+def bars_of_months(feed: DataFrame, months: list[dt.date]) -> DataFrame:
+    """:func:`daily_bars` of the given months (their first days); the scan skips what lies between them."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for month in sorted(months):
+        end = add_months(month, 1)
+        runs = [*runs[:-1], (runs[-1][0], end)] if runs and runs[-1][1] == month else [*runs, (month, end)]
+    near = F.lit(False)
+    for first, end in runs:
+        lo, hi = feed_ts_bounds(first, end)
+        near = near | ((F.col("bar_ts") >= F.lit(lo)) & (F.col("bar_ts") < F.lit(hi)))
+    return daily_bars(feed.filter(near)).filter(F.trunc("trade_date", "month").isin(months))
+
+
 def bars_by_feed(feed: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """:func:`daily_bars` that also remember what the other feed delivered.
 

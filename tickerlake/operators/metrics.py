@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import TRAILING_PERIODS, as_date, trailing_period_start
-from tickerlake.functions.numeric import exact_mean, pct_change, round2
+from tickerlake.functions.dates import TRAILING_PERIODS, add_months, as_date, trailing_period_start
+from tickerlake.functions.numeric import exact_mean, exact_sum, pct_change, round2
 from tickerlake.schemas import PERIOD_FIGURES
 
 def _d() -> Column:
@@ -176,6 +176,45 @@ def period_metrics(bars: DataFrame, as_of: dt.date, period: str) -> DataFrame:
     return agg.select("symbol", *_period_figures("_q"))
 
 
+def month_summaries(bars: DataFrame) -> DataFrame:
+    """One row per ticker and calendar month with bars, holding all that :func:`summarised_period` needs of them.
+
+    Aggregates skip nulls, and a month's volume is 0 when all are missing.
+    """
+    return bars.groupBy("symbol", F.trunc("trade_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("bars"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+        F.min_by("open", "trade_date").alias("first_open"), F.min_by("close", "trade_date").alias("first_close"),
+        F.max_by("close", "trade_date").alias("last_close"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"), F.count("close").alias("closes"),
+        exact_mean("close").alias("mean_close"), F.stddev_samp("close").alias("close_deviation"))
+
+
+def summarised_period(summaries: DataFrame, bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The figures of :func:`period_metrics` from ``start`` to ``end``, both included, for any dates.
+
+    Whole months come from ``summaries``; of ``bars`` only the two months at the
+    edges are read, each summarised in turn. A ticker thus brings one row a month.
+    """
+    start, end = as_date(start), as_date(end)
+    whole_from = start if start.day == 1 else add_months(start.replace(day=1), 1)
+    whole_to = (end + dt.timedelta(days=1)).replace(day=1)
+    whole = summaries.filter((F.col("month") >= F.lit(whole_from)) & (F.col("month") < F.lit(whole_to)))
+    edges = bars.filter(_d().between(F.lit(start), F.lit(end)) & ((_d() < F.lit(whole_from)) | (_d() >= F.lit(whole_to))))
+    total = F.col("mean_close") * F.col("closes")
+    spread = F.struct("closes", "mean_close", "close_deviation")
+    merged = whole.unionByName(month_summaries(edges)).groupBy("symbol").agg(
+        F.sum("bars").alias("_q_n"), F.min_by("first_close", "first_date").alias("_q_first"),
+        F.max_by("last_close", "last_date").alias("_q_last"), F.max("high").alias("_q_high"), F.min("low").alias("_q_low"),
+        F.sum("volume").alias("_q_volume"), F.sum("closes").alias("_closes"), exact_sum(total).alias("_total"),
+        F.collect_list(F.when(F.col("closes") > 0, spread)).alias("_months"))
+    # Squared distances from the period's mean: those within each month and those of the months' own means.
+    mean = F.try_divide("_total", "_closes")
+    squares = F.aggregate("_months", F.lit(0.0), lambda done, m: done + m["closes"] * F.pow(m["mean_close"] - mean, 2)
+                          + F.coalesce((m["closes"] - 1) * F.pow(m["close_deviation"], 2), F.lit(0.0)))
+    deviation = F.when(F.col("_closes") > 1, F.sqrt(squares / (F.col("_closes") - 1)))
+    return merged.withColumns({"_q_avg": mean, "_q_std": deviation}).select("symbol", *_period_figures("_q"))
+
+
 def _periods_aggs(as_of: dt.date, periods) -> list[Column]:
     out: list[Column] = []
     for p in periods:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from tickerlake import config
 from tickerlake.functions.dates import as_date
 from tickerlake.operators import bars as B
+from tickerlake.operators import metrics as X
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
-from tickerlake.schemas import BAR_COLUMNS
+from tickerlake.schemas import BAR_COLUMNS, SUMMARY_COLUMNS
 from tickerlake.sources import tables
+from tickerlake.sources import versions as VS
 from tickerlake.sources.store import write_table
 
 
@@ -55,6 +58,40 @@ def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
     return B.bar_gaps(tables.read_bar_feed(spark, root))
 
 
+def renew_month_summaries(feed: DataFrame, out: str) -> list[dt.date]:
+    """Bring the summaries stored under ``out`` up to the feed; returns the months that were renewed.
+
+    The feed only grows. Its rows are counted and summed up per month, and the
+    months that differ from the last renewal are summarised anew from their
+    bars and published together, so readers see all of them or none.
+    """
+    spark = feed.sparkSession
+    seen = {r.month: r for r in VS.read_part(spark, out, "feed").collect()} if VS.latest_version(spark, out) else {}
+    now = B.feed_months(feed).collect()  # one row per calendar month
+    changed = sorted(r.month for r in now if r != seen.get(r.month))
+    if changed:
+        folder = uuid.uuid4().hex
+        fresh = X.month_summaries(B.bars_of_months(feed, changed)).withColumn("of", F.col("month").cast("string"))
+        fresh.hint("rebalance", "of").write.partitionBy("of").parquet(f"{out}/{folder}/months")
+        spark.createDataFrame(now).coalesce(1).write.parquet(f"{out}/{folder}/feed")
+        VS.publish(spark, out, [(f"{len(changed)} months", {"feed": f"{folder}/feed"} | {
+            f"months/{m}": f"{folder}/months/of={m}" for m in changed})])
+    return changed
+
+
+def month_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored summary of every ticker and month, after renewing the months that new deliveries touch.
+
+    With it ``metrics.summarised_period`` answers any date range from one row a month and the bars of the two edge months.
+    """
+    out = out or config.table_dir(spark, root, "month_summaries")
+    feed = tables.read_bar_feed(spark, root)
+    renew_month_summaries(feed, out)
+    if not VS.latest_version(spark, out):  # a feed without rows
+        return X.month_summaries(B.daily_bars(feed))
+    return VS.read_part(spark, out, "months").select(*SUMMARY_COLUMNS)
+
+
 def monthly_return_history(spark: SparkSession, root: str) -> DataFrame:
     """Month-by-month close-to-close return of every ticker."""
     return B.monthly_return_history(bars(spark, root))

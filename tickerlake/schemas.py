@@ -46,6 +46,8 @@ CASHFLOW_LINES = T.StructType([
 
 # Clean daily bars, key (symbol, trade_date).
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume"]
+SUMMARY_COLUMNS = ["symbol", "month", "bars", "first_date", "last_date", "first_open", "first_close", "last_close", "high", "low",
+                   "volume", "closes", "mean_close", "close_deviation"]
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 
 # Candidate ticker columns of a company master, in order of preference.
