@@ -11,7 +11,9 @@ from tickerlake.plans import capture, history, ingest, performance, screen, valu
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tickerlake", "plans")
 MODULES = [capture, ingest, history, performance, screen, valuation]
-STATEMENTS = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+# Levels are products of thousands of factors, so they agree in proportion and not to a fixed decimal.
+COMPOUNDED = ["industry_index"]
+STATEMENTS = sorted({f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql")} - set(COMPOUNDED))
 
 
 def job(name):
@@ -32,3 +34,20 @@ def test_matches_sql(spark, name, where):
         res = duck(root).execute(fh.read())
     assert df.columns == [d[0] for d in res.description]
     assert rows(df.collect()) == rows(res.fetchall())
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", COMPOUNDED)
+def test_compounded_values_match_sql(spark, name, where):
+    from conftest import data_root
+
+    root = os.path.join(data_root(), where)
+    df = job(name)(spark, root)
+    with open(os.path.join(SQL_DIR, name + ".sql")) as fh:
+        res = duck(root).execute(fh.read())
+    assert df.columns == [d[0] for d in res.description]
+    got, want = sorted(tuple(r) for r in df.collect()), sorted(res.fetchall())
+    keys = [[v for v in r if not isinstance(v, float)] for r in got]
+    assert keys == [[v for v in r if not isinstance(v, float)] for r in want]
+    values = [[v for r in side for v in r if isinstance(v, float)] for side in (got, want)]
+    assert values[0] == pytest.approx(values[1], rel=1e-10, abs=1e-12)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import add_months, as_date, feed_ts_bounds, is_last_weekday_of_month, last_weekday_of_month, local_date, utc_date
 from tickerlake.functions.numeric import nan_to_null
 from tickerlake.schemas import BAR_COLUMNS, PRICE_FIELDS
+from tickerlake.sources.store import materialize
 
 # Preference among deliveries of one bar: latest fetch, then a single-ticker
 # download over a panel one, then the larger close, volume, high, low, open
@@ -286,6 +287,12 @@ def monthly_return_history(bars: DataFrame) -> DataFrame:
             .select("symbol", "month", "last_close", "prev_close", "return_pct", "bars"))
 
 
+def _exchange_days(bar_days: DataFrame) -> DataFrame:
+    """The dates on which any ticker of an exchange has a bar, numbered per exchange by ``day_no``."""
+    by_exchange = Window.partitionBy("exchange_tz").orderBy("trade_date")
+    return bar_days.select("exchange_tz", "trade_date").distinct().withColumn("day_no", F.row_number().over(by_exchange))
+
+
 def bar_gaps(feed: DataFrame) -> DataFrame:
     """Trading days missing from each ticker's history, against the days its exchange traded.
 
@@ -295,13 +302,10 @@ def bar_gaps(feed: DataFrame) -> DataFrame:
     takes its day number, and the gaps between consecutive bars give the
     missing days and the longest run of them.
     """
-    dated = with_trade_date(feed)
-    zone = dated.groupBy("symbol").agg(F.min("exchange_tz").alias("exchange_tz"))
-    bar_days = dated.select("symbol", "trade_date").distinct().join(zone, "symbol")
-    days = bar_days.select("exchange_tz", "trade_date").distinct()
-    numbered = days.withColumn("day_no", F.row_number().over(
-        Window.partitionBy("exchange_tz").orderBy("trade_date")))
-    seq = bar_days.join(numbered, ["exchange_tz", "trade_date"])
+    zone = F.min("_zone").over(Window.partitionBy("symbol"))
+    bar_days = (with_trade_date(feed).groupBy("symbol", "trade_date").agg(F.min("exchange_tz").alias("_zone"))
+                .select("symbol", zone.alias("exchange_tz"), "trade_date"))
+    seq = bar_days.join(_exchange_days(bar_days), ["exchange_tz", "trade_date"])
     gap = (F.col("day_no") - F.lag("day_no").over(Window.partitionBy("symbol").orderBy("trade_date"))
            - F.lit(1))
     return (seq.withColumn("gap", gap)
@@ -312,6 +316,53 @@ def bar_gaps(feed: DataFrame) -> DataFrame:
             .select("symbol", "exchange_tz", "first_date", "last_date", "missing_days", "longest_gap"))
 
 
+def download_plan(tickers: DataFrame, feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The date ranges from ``start`` to ``end`` that each of ``tickers`` (``symbol``) lacks.
+
+    From its first bar on, a ticker should have a complete bar on every day that
+    its exchange traded (see :func:`bar_gaps`). Each unbroken run of days without
+    one is a row, with the number of days and of those without any bar. A ticker
+    without bars lacks the whole span; its counts are NULL. Runs are read off
+    the numbers of the days between complete bars, so no calendar is laid out per ticker.
+    """
+    start, end = as_date(start), as_date(end)
+    ticker = Window.partitionBy("symbol")
+    running = ticker.orderBy("day_no")
+    dated = with_trade_date(feed).withColumn("_single", F.col("feed") == F.lit("single"))
+    best = dated.groupBy("symbol", "trade_date").agg(F.min("exchange_tz").alias("_zone"), F.max(F.struct(*_DELIVERY_ORDER)).alias("_bar"))
+    complete = F.lit(True)
+    for c in PRICE_FIELDS:
+        complete = complete & F.col("_bar")[c].isNotNull()
+    # Read three times below, so the feed behind it is reduced once.
+    stored = materialize(best.select("symbol", F.min("_zone").over(ticker).alias("exchange_tz"), "trade_date", complete.alias("complete"))
+                         .filter(F.col("trade_date") <= F.lit(end)))
+    days = _exchange_days(stored)
+    wanted = stored.filter(F.col("trade_date") >= F.lit(start)).join(tickers, "symbol", "left_semi")
+    bars = wanted.join(days, ["exchange_tz", "trade_date"]).select("symbol", "exchange_tz", "day_no", "complete")
+    # The day after the exchange's last one closes a run that lasts until the end.
+    ends = wanted.select("symbol", "exchange_tz").distinct().join(
+        days.groupBy("exchange_tz").agg((F.max("day_no") + 1).alias("day_no")), "exchange_tz").withColumn("complete", F.lit(True))
+    runs = (bars.unionByName(ends)
+            .withColumns({"_first": F.min("day_no").over(ticker), "_partial": F.count_if(~F.col("complete")).over(running)})
+            .filter("complete")
+            .withColumns({"_from": F.coalesce(F.lag("day_no").over(running) + 1, "_first"),
+                          "_partial": F.col("_partial") - F.coalesce(F.lag("_partial").over(running), F.lit(0))})
+            .filter(F.col("_from") < F.col("day_no"))
+            .withColumn("lacking_days", (F.col("day_no") - F.col("_from")).cast("bigint")))
+
+    def date_of(number: Column, name: str) -> DataFrame:
+        return days.select("exchange_tz", number.alias(name), F.col("trade_date").alias(f"{name}_date"))
+
+    lacking = (runs.join(date_of(F.col("day_no"), "_from"), ["exchange_tz", "_from"])
+               .join(date_of(F.col("day_no") + 1, "day_no"), ["exchange_tz", "day_no"])
+               .select("symbol", F.col("_from_date").alias("from_date"), F.col("day_no_date").alias("to_date"), "lacking_days",
+                       (F.col("lacking_days") - F.col("_partial")).alias("missing_bars")))
+    none = F.lit(None).cast("bigint")
+    new = tickers.select("symbol").join(wanted, "symbol", "left_anti").select(
+        "symbol", F.lit(start).alias("from_date"), F.lit(end).alias("to_date"), none.alias("lacking_days"), none.alias("missing_bars"))
+    return lacking.unionByName(new)
+
+
 def bar_feed_quality(feed: DataFrame) -> DataFrame:
     """Per-ticker validation of the raw feed.
 

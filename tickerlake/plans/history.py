@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import config
 from tickerlake.functions.dates import as_date, last_weekday_of_month_py, month_ends_between
+from tickerlake.operators import comparison as C
 from tickerlake.operators import history as H
 from tickerlake.operators import snapshot as S
 from tickerlake.operators.bars import bars_as_captured
@@ -167,6 +168,23 @@ def snapshot_restatements(spark: SparkSession, root: str, delay_days: int = 3, f
     return restated_months(bars_as_captured(tables.read_bar_feed(spark, root), dates[0], dates[-1], delay_days))
 
 
+def _snapshot_dates(archive: DataFrame) -> list[dt.date]:
+    """All snapshot dates of the archive, one a month or so."""
+    return sorted(r.snapshot_date for r in archive.select("snapshot_date").distinct().collect())
+
+
+def snapshot_factor_test(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored figures foretold returns: mean price change to the next snapshot per fifth of the tickers."""
+    archive = _archive(spark, root)
+    return C.factor_test(archive, _snapshot_dates(archive))
+
+
+def industry_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily equal-weighted price index of every industry, with the members known at the time."""
+    archive = _archive(spark, root)
+    return C.industry_index(bars(spark, root), archive, _snapshot_dates(archive))
+
+
 def versioned_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish every capture run of the archive as a version of the snapshot history and report on each version.
 

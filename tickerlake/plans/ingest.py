@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tickerlake import config
 from tickerlake.functions.dates import as_date
+from tickerlake.functions.text import blank_to_null
 from tickerlake.operators import bars as B
 from tickerlake.operators import metrics as X
-from tickerlake.plans.common import DEFAULT_AS_OF, bars
+from tickerlake.operators.snapshot import history_window
+from tickerlake.plans.common import DEFAULT_AS_OF, DEFAULT_BENCHMARKS, bars
 from tickerlake.schemas import BAR_COLUMNS, SUMMARY_COLUMNS
 from tickerlake.sources import tables
 from tickerlake.sources import versions as VS
@@ -58,6 +60,14 @@ def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
     return B.bar_gaps(tables.read_bar_feed(spark, root))
 
 
+def download_plan(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The date ranges to download next: what each master ticker and benchmark lacks of the capture's history."""
+    listed = tables.read_companies(spark, root).select(blank_to_null("YahooSymbolClean").alias("symbol")).dropna()
+    benchmarks = F.explode(F.array(*[F.lit(b) for b in DEFAULT_BENCHMARKS.split(",")])).alias("symbol")
+    tickers = listed.union(spark.range(1).select(benchmarks)).distinct()
+    return B.download_plan(tickers, tables.read_bar_feed(spark, root), *history_window(as_of))
+
+
 def renew_month_summaries(feed: DataFrame, out: str) -> list[dt.date]:
     """Bring the summaries stored under ``out`` up to the feed; returns the months that were renewed.
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tickerlake import config
 from tickerlake.functions.dates import add_months, as_date
+from tickerlake.operators import comparison as C
 from tickerlake.operators import indicators as I
 from tickerlake.operators import screen as SC
 from tickerlake.operators import universe as U
 from tickerlake.operators.bars import bars_by_feed, bars_with_fallback, scan_bars
-from tickerlake.operators.profiles import end_of_day, latest_profiles
+from tickerlake.operators.profiles import end_of_day, latest_profiles, snapshot_profile
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import tables
 from tickerlake.sources.store import materialize
@@ -42,6 +43,11 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
     return U.facet_values(universe(spark, root))
 
 
+def peer_comparison(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every company's price-earnings ratio, dividend yield and beta beside those of its industry."""
+    return C.peer_comparison(universe(spark, root), snapshot_profile(tables.read_profile_pulls(spark, root), as_of))
+
+
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """SMA20 and SMA50 for every complete bar of every ticker."""
     return I.moving_averages(bars(spark, root))
