@@ -85,6 +85,34 @@ def test_copies_edited_throughout_are_found_beside_verbatim_ones(spark, step, in
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("frequent", [0, 12])
+def test_nearest_examples_equal_brute_force(frequent):
+    """Random vectors with rare words only, and with words that many examples share."""
+    rng = np.random.default_rng(frequent)
+    size = 400
+    vectors = toxicity.Vectors(np.arange(size, dtype=np.uint64), rng.uniform(1, 5, size))
+
+    def made():
+        terms = {*rng.choice(frequent or 1, frequent // 2, replace=False).tolist(), *rng.integers(12, size, 4).tolist()}
+        return tuple(sorted(terms)), tuple(rng.integers(1, 4, len(terms)).tolist())
+
+    examples = {made(): (int(rng.integers(1, 4)), 1) for _ in range(3000)}
+    model = toxicity.NearestExamples(vectors, examples, 0.1)
+    entries = sorted(examples)
+    dense = np.zeros((len(entries), size))
+    for i, e in enumerate(entries):
+        dense[i, list(e[0])] = vectors.weigh(*e)
+    for terms, counts in [made() for _ in range(100)]:
+        cosine = dense[:, list(terms)] @ vectors.weigh(terms, counts)
+        order = np.argsort(-cosine)
+        floor = cosine[order[np.searchsorted(np.cumsum(model.number[order]), toxicity.NEIGHBOURS)]]
+        near = (cosine >= floor - 1e-9) & (cosine > 0)
+        votes = cosine[near] @ model.number[near]
+        score, voting = model.score(terms, counts)
+        assert voting == model.number[near].sum()
+        assert score == pytest.approx((cosine[near] @ model.toxic[near] + 0.1) / (votes + 1))
+
+
 def test_toxicity_learns_from_examples(spark):
     # Made-up texts: one rude word stands for toxic ones.
     rows = [(i, prose(20, i) + (" Moron!" if i % 4 == 0 else ""), i % 4 == 0) for i in range(200)]

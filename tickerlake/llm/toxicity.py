@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,34 @@ class NearestExamples:
         found = np.flatnonzero(score)
         return found, score[found]
 
+    @cached_property
+    def _columns(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the frequent words in every entry, and the row of each word among them (-1: not frequent).
+
+        A word in a 16th of the entries is read faster as a column than as postings. The columns stay where they are used.
+        """
+        edges = self.edges[::self.blocks]
+        frequent = np.flatnonzero(np.diff(edges) * 16 > len(self.number))
+        row = np.full(len(self.vectors.terms), -1)
+        row[frequent] = np.arange(len(frequent))
+        columns = np.zeros((len(frequent), len(self.number)))
+        for i, t in enumerate(frequent):
+            columns[i, self.entry[edges[t]:edges[t + 1]]] = self.weight[edges[t]:edges[t + 1]]
+        return columns, row
+
+    def _all_cosines(self, terms: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_cosines` over all blocks, reading each word's postings in one piece."""
+        columns, row = self._columns
+        score = np.zeros(len(self.number))
+        for t, w in zip(terms.tolist(), weight.tolist()):
+            if row[t] >= 0:
+                score += w * columns[row[t]]
+            else:
+                a, b = self.edges[t * self.blocks], self.edges[(t + 1) * self.blocks]
+                score[self.entry[a:b]] += w * self.weight[a:b]
+        found = np.flatnonzero(score)
+        return found, score[found]
+
     def nearest(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         """(entries, cosines) of the entries that hold the nearest examples, ties included.
 
@@ -110,7 +139,10 @@ class NearestExamples:
         floor = self._floor(found, score)
         rest = order[FIRST_BLOCKS:]
         rest = rest[(bound[rest] > 0) & (bound[rest] >= floor - 1e-9)]
-        if len(rest):
+        if len(rest) * 8 > self.blocks:
+            found, score = self._all_cosines(terms, weight)
+            floor = self._floor(found, score)
+        elif len(rest):
             more, more_score = self._cosines(terms, weight, rest)
             found, score = np.append(found, more), np.append(score, more_score)
             floor = self._floor(found, score)
@@ -119,7 +151,10 @@ class NearestExamples:
 
     def _floor(self, found: np.ndarray, score: np.ndarray) -> float:
         """Cosine of the last of the nearest examples; 0 while there are fewer."""
-        order = np.argsort(-score, kind="stable")
+        if len(score) > NEIGHBOURS:  # every entry holds at least one example
+            top = np.argpartition(score, -NEIGHBOURS)[-NEIGHBOURS:]
+            found, score = found[top], score[top]
+        order = np.argsort(-score)
         last = int(np.searchsorted(np.cumsum(self.number[found[order]]), NEIGHBOURS))
         return float(score[order[last]]) if last < len(order) else 0.0
 
