@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.words import NON_ALPHANUMERIC, slices, split_words
+from tickerlake.sources.store import materialize
 
 #: Labelled documents that a model is fitted on, at most.
 MAX_EXAMPLES = 20_000
@@ -178,7 +179,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # At most MAX_EXAMPLES ids travel to the documents; their texts are read three times below.
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
