@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 Examples are TF-IDF vectors over the words that tell toxic from other examples
-(a chi-squared test with counts over all training documents). Equal vectors are
+(a chi-squared test with counts over the examples). Equal vectors are
 one entry of the index with its number of examples, so the index is small enough
 to travel with the tasks: at most ``MAX_EXAMPLES`` labelled rows and
 ``MAX_TERMS`` words, at any corpus size.
