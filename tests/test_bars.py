@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tickerlake.functions.numeric import exact_mean
 from tickerlake.operators import bars as B
 from tickerlake.schemas import BAR_FEED
@@ -108,6 +110,16 @@ def test_nearest_close_repeated_targets_match_brute_force(spark):
     assert B.nearest_close(bars, odd).count() == 6
 
 
+def test_nearest_close_never_broadcasts_its_targets(spark):
+    bars = B.daily_bars(feed(spark))
+    # A few tickers exploded to many dates: the planner takes the result for as small as the list of tickers.
+    days = F.sequence(F.lit(dt.date(2020, 1, 1)), F.lit(dt.date(2024, 12, 31)))
+    targets = bars.select("symbol").distinct().select("symbol", F.explode(days).alias("target_date"))
+    found = B.nearest_close(bars, targets)
+    assert len(found.collect()) == targets.count()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_last_bars_equal_the_last_daily_bars(spark):
     end = dt.date(2100, 1, 1)
     want = {}
