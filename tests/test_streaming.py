@@ -73,6 +73,15 @@ def test_stream_with_restart(spark, sf001):
     assert table_rows(S.read_monthly(spark, monthly)) == table_rows(S.monthly_ohlcv(bars))
 
 
+def test_batch_writes_one_file_a_month(spark, sf001):
+    from tickerlake.sources import tables
+
+    table = os.path.join(tempfile.mkdtemp(prefix="stream-files-"), "bars")
+    S.append_feed_batch(tables.read_bar_feed(spark, sf001).repartition(8), table)
+    files = [len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(table)]
+    assert sum(files) == sum(1 for n in files if n) == 72
+
+
 def test_monthly_ohlcv_worked(spark):
     rows = [("X", ts(2024, 1, 2, 15), "UTC", 1.0, 5.0, 0.5, 2.0, 10, "panel", ts(2024, 2, 1)),
             ("X", ts(2024, 1, 3, 15), "UTC", 2.0, None, 0.1, None, None, "panel", ts(2024, 2, 1)),

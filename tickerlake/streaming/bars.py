@@ -30,7 +30,8 @@ _SOURCE = ["bar_ts", "exchange_tz", "feed"]
 
 
 def _append(df: DataFrame, table: str, date: str) -> None:
-    (df.withColumn("trade_month", F.date_format(date, "yyyy-MM")).write.mode("append")
+    # Late rows reach back to old months: rows are gathered by month, or every task would write a file into each of them.
+    (df.withColumn("trade_month", F.date_format(date, "yyyy-MM")).hint("rebalance", "trade_month").write.mode("append")
      .option("compression", "snappy").partitionBy("trade_month").parquet(table))
 
 
