@@ -40,12 +40,19 @@ def append_feed_batch(batch: DataFrame, table: str) -> None:
     _append(B.latest_delivery(B.with_trade_date(batch), _SOURCE), table, "trade_date")
 
 
-def stored_bars(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame:
-    """The preferred delivery of every stored bar with its source columns, of the given trade months (yyyy-MM) or all."""
+def stored_bars(spark: SparkSession, table: str, touched: DataFrame | None = None) -> DataFrame:
+    """The preferred delivery of every stored bar with its source columns, or of the ``touched`` (symbol, trade_month) only.
+
+    Only the partitions of touched months are read. Stored rows repeat a bar once
+    a batch at most, so they are dealt by ticker right away; bars and months are
+    then told apart without another shuffle.
+    """
     rows = spark.read.parquet(table)
-    if months is not None:
-        rows = rows.filter(F.col("trade_month").isin(months))
-    return B.latest_delivery(rows, _SOURCE)
+    if touched is not None:
+        # One value per calendar month.
+        months = [r[0] for r in touched.select("trade_month").distinct().collect()]
+        rows = rows.filter(F.col("trade_month").isin(months)).join(touched, ["symbol", "trade_month"], "left_semi")
+    return B.latest_delivery(rows.repartition("symbol"), _SOURCE)
 
 
 def compact_bars(spark: SparkSession, table: str, target: str) -> None:
@@ -73,13 +80,9 @@ def monthly_ohlcv(bars: DataFrame) -> DataFrame:
 
 def refresh_monthly(batch: DataFrame, bars_table: str, monthly_table: str, batch_id: int) -> None:
     """Compute the months that raw feed rows touch anew from the bars table and add them to the monthly table."""
-    touched = B.with_trade_date(batch).select("symbol", F.trunc("trade_date", "month").alias("month")).distinct()
-    # One value per calendar month, to read only their partitions.
-    months = [r[0] for r in touched.select(F.date_format("month", "yyyy-MM")).distinct().collect()]
-    if months:
-        monthly = monthly_ohlcv(stored_bars(batch.sparkSession, bars_table, months))
-        _append(monthly.join(touched, ["symbol", "month"], "left_semi").withColumn("batch_id", F.lit(batch_id).cast("long")),
-                monthly_table, "month")
+    touched = B.with_trade_date(batch).select("symbol", F.date_format("trade_date", "yyyy-MM").alias("trade_month")).distinct()
+    monthly = monthly_ohlcv(stored_bars(batch.sparkSession, bars_table, touched))
+    _append(monthly.withColumn("batch_id", F.lit(batch_id).cast("long")), monthly_table, "month")
 
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
