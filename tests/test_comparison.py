@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,12 @@ def test_download_ranges(spark):
         ("HOLES", day(4), day(5), 2, 1), ("HOLES", day(7), day(8), 2, 1), ("ENDED", day(6), day(8), 3, 3),
         ("OLD", first, last, None, None), ("NEW", first, last, None, None)}
     assert len(got) == 5
+
+
+def test_tickers_without_bars_are_found_among_tickers(spark):
+    made = [("X", dt.datetime(2024, 3, 4, tzinfo=UTC), "UTC", 1.0, 1.0, 1.0, 1.0, 10, "panel", dt.datetime(2024, 3, 5, tzinfo=UTC))]
+    tickers = spark.createDataFrame([("X",), ("Y",)], "symbol string")
+    plan = download_plan(tickers, spark.createDataFrame(made, BAR_FEED), dt.date(2024, 3, 4), dt.date(2024, 3, 6))
+    search = plan._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
+    # One row per ticker, not one per bar, is compared with the list.
+    assert re.search(r"Aggregate \[symbol#\d+, exchange_tz#\d+\]", search)
