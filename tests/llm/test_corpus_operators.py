@@ -315,3 +315,14 @@ def test_repeated_rows_leave_one_document(spark):
     rows = [(1, prose(30, 1)), (1, prose(30, 1)), (2, prose(30, 1)), (3, prose(30, 2)), (None, "x"), (None, "x")]
     left = near_duplicates.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(repr, left)) == sorted(map(repr, spark.createDataFrame([rows[0], *rows[3:]], "doc_id long, text string").collect()))
+
+
+def test_plain_words_are_encoded_as_the_whole_tokenizer_does():
+    tokenizer = tokens.load_encoder(TOKENIZER).tokenizer
+    plain = tokens.PlainWords(tokenizer)
+    words = ["Straße,", "ÉTÉ", "à.", "THE", "naïve", "it's", "x1", "Σ", "a,.", "İ", "<|endoftext|>", ","]
+    got = plain.encode(words)
+    assert plain.usable and set(got) == {"Straße,", "ÉTÉ", "à.", "THE", "naïve"}
+    encoded = tokens.TextEncoder(TOKENIZER).encode([*words, " ".join(words)])
+    assert [e.tolist() for e in encoded] == [tokenizer.encode(t, add_special_tokens=False).ids for t in [*words, " ".join(words)]]
+    assert all(got[w] == e.tobytes() for w, e in zip(words, encoded) if w in got)
