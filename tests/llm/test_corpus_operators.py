@@ -326,3 +326,17 @@ def test_plain_words_are_encoded_as_the_whole_tokenizer_does():
     encoded = tokens.TextEncoder(TOKENIZER).encode([*words, " ".join(words)])
     assert [e.tolist() for e in encoded] == [tokenizer.encode(t, add_special_tokens=False).ids for t in [*words, " ".join(words)]]
     assert all(got[w] == e.tobytes() for w, e in zip(words, encoded) if w in got)
+
+
+def test_texts_too_far_apart_by_their_own_shingles_are_not_compared(spark, monkeypatch):
+    # 30 texts on one template, each with 70 of its 396 shingles changed: they meet in buckets, and none can be a near duplicate.
+    draw, template, texts, compared = random.Random(3), prose(400, 8).split(), [], []
+    for i in range(30):
+        words = list(template)
+        for place in draw.sample(range(1, 79), 14):
+            words[5 * place] = f"new{i}x{place}"
+        texts.append((i, " ".join(words)))
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.kept for r in got) and sum(compared) == 0

@@ -1,10 +1,12 @@
 """Near-duplicate groups of documents by SuperMinHash signatures.
 
 Texts with equal shingle sets are one class from the start. Classes meet in the
-buckets of their signature bands. First they are compared with the bucket's smallest
-and largest member, then with more and more of the other members, as long as those are
-in other components: in the end every two members of a bucket are compared or joined.
-Pairs are confirmed on their full shingle sets.
+buckets of their signature bands. A class that shares too few of its shingles with all
+others together cannot be similar to any of them and takes no further part. The rest are
+compared with the bucket's most typical and its largest member, then with more and more of
+the other members, as long as those are in other components: in the end every two members
+of a bucket are compared, joined or known to be too far apart. Pairs are confirmed on their
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.words import mix, slices, split_words, windows
@@ -125,12 +127,31 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .where(100 * shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _common(nodes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """(node, size, common) of the nodes that may be similar to one in another component.
+
+    ``nodes`` has (node, size, component); ``common`` counts a node's shingles that other
+    components have too. Shingles are told apart by 32 bits, which can only raise the count.
+    """
+    found = (sets.join(nodes, "node").select("node", "size", "component", F.explode("shingles").alias("shingle"))
+             .withColumn("shingle", F.shiftright("shingle", 32).cast("int")).repartition("shingle"))
+    across = found.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("shingle")
+    return (found.join(across.hint("merge"), "shingle").groupBy("node", "size").agg(F.count("*").alias("common"))
+            .where(100 * F.col("common") >= similarity * F.col("size")))
+
+
+def _may_be_similar(a: str, b: str, similarity: int) -> Column:
+    """Whether two nodes have enough common shingles for their sizes; what two sets share is at most the lesser count."""
+    return (100 + similarity) * F.least(f"{a}.common", f"{b}.common") >= similarity * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def _join_rest(buckets: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
     """``groups`` (node, component) after all members of a bucket in different components are compared.
 
     ``buckets`` has a row (node, size, band) per member. Each round takes a growing share of
     all nodes as centres, in an order given by their hash, and compares them with the members that no earlier
-    round had as centres. Links join components, so that later rounds have fewer pairs left.
+    round had as centres. Links join components, so that later rounds have fewer pairs left, and fewer
+    shingles that a node has in common with other components.
     """
     largest = buckets.groupBy("band").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
     rank = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
@@ -139,14 +160,16 @@ def _join_rest(buckets: DataFrame, sets: DataFrame, groups: DataFrame, similarit
         members = buckets.join(groups, "node").withColumn("rank", rank).where(F.col("rank") >= done)
         mixed = members.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("band")
         members = materialize(members.join(mixed, "band"))
+        common = _common(members.select("node", "size", "component").distinct(), sets, similarity)
+        members = materialize(members.join(common, ["node", "size"]))
         if members.isEmpty():
             break
+        buckets = members.select("node", "size", "band")
         a, b = members.where(F.col("rank") < share).alias("a"), members.alias("b")
         apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-        # A pair of centres meets once. Sets of too different sizes cannot be similar.
+        # A pair of centres meets once.
         once = (F.col("b.rank") >= share) | (F.col("a.node") < F.col("b.node"))
-        sizes = 100 * F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size")
-        pairs = a.join(b, apart & once & sizes).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+        pairs = a.join(b, apart & once & _may_be_similar("a", "b", similarity)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
         links = _similar(pairs, sets, similarity)
         of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
         moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
@@ -171,24 +194,29 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     buckets = materialize(classes.select("node", "size", F.explode("bands").alias("band")))
-    ends = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     # Most buckets have one member; the others are far fewer rows and are read in every round.
-    met = materialize(buckets.join(ends, "band"))
-    pairs = materialize(met.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
-                                                     F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))
-                        .select("p.*").where("a < b").distinct())
-    members = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    met = materialize(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band"))
+    members = materialize(met.select("node", "size", F.col("node").alias("component")).distinct())
     # Up to a checked number the ids travel to the texts; beyond it both are shuffled.
     wanted = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
     sets = materialize(texts.mapInArrow(_sets, "node long, shingles array<long>"))
+    common = materialize(_common(members, sets, similarity))
+    met = met.join(common, ["node", "size"])
+    typical = F.struct((F.col("size") - F.col("common")).alias("own"), "node", "size", "common")
+    ends = (met.groupBy("band").agg(F.min(typical).alias("low"), F.max(F.struct("node", "size", "common")).alias("high"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+    met = materialize(met.join(ends, "band"))
+    either = met.withColumn("end", F.explode(F.array(F.struct("low.node", "low.size", "low.common"), "high")))
+    pairs = materialize(either.alias("m").where((F.col("node") != F.col("end.node")) & _may_be_similar("m", "end", similarity))
+                        .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
     links = _similar(pairs, sets, similarity)
     copies = (filled.join(classes.select("print_a", "print_b", "node"), ["print_a", "print_b"])
               .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     groups = connected_components(links.union(copies))
     # Nodes without a link yet are components of their own.
     groups = materialize(groups.union(members.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))))
-    groups = _join_rest(met.where("node NOT IN (low, high)").select("node", "size", "band"), sets, groups, similarity)
+    groups = _join_rest(met.where("node NOT IN (low.node, high.node)").select("node", "size", "band"), sets, groups, similarity)
     out = signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
