@@ -340,3 +340,11 @@ def test_texts_too_far_apart_by_their_own_shingles_are_not_compared(spark, monke
     monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert all(r.kept for r in got) and sum(compared) == 0
+
+
+def test_different_texts_with_one_doc_id_are_not_multiplied(spark):
+    words = prose(300, 5).split()
+    changed = [f"new{i}" if i % 20 == 0 else w for i, w in enumerate(words)]
+    texts = [(1, " ".join(words)), (1, " ".join(words[:280])), (2, " ".join(changed)), (2, " ".join(changed[:290]))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [1, 1, 2, 2]

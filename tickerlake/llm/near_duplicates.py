@@ -215,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
               .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     groups = connected_components(links.union(copies))
     # Nodes without a link yet are components of their own.
-    groups = materialize(groups.union(members.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))))
+    groups = materialize(groups.union(members.join(groups, "node", "left_anti").select("node", "component").distinct()))
     groups = _join_rest(met.where("node NOT IN (low.node, high.node)").select("node", "size", "band"), sets, groups, similarity)
     out = signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
