@@ -342,6 +342,32 @@ def test_texts_too_far_apart_by_their_own_shingles_are_not_compared(spark, monke
     assert all(r.kept for r in got) and sum(compared) == 0
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # 400 texts on one template, made up for the test: some are close to it, the others too far from it and from each other.
+    draw, template, texts, compared = random.Random(4), prose(400, 8).split(), [(0, prose(400, 8))], []
+    for i in range(1, 400):
+        words = list(template)
+        for place in draw.sample(range(1, 79), draw.randint(1, 20)):
+            words[5 * place] = f"other{draw.randint(0, 40)}"
+        texts.append((i, " ".join(words)))
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    sets = np.zeros((400, 400 * 400), np.float32)
+    number = {}
+    for i, text in texts:
+        words = text.split()
+        sets[i, [number.setdefault(tuple(words[k:k + 5]), len(number)) for k in range(len(words) - 4)]] = 1
+    size, both = sets.sum(1), sets @ sets.T
+    linked = 100 * both >= 75 * (size[:, None] + size - both)
+    group = np.arange(400)
+    for _ in range(400):
+        group = np.where(linked, group, 400).min(1)
+    assert got == dict(enumerate(group.tolist())) and 1 < len(set(got.values())) < 400
+    # A few pairs a text, where all pairs of the family would be 80,000.
+    assert sum(compared[1:]) < 5 * 400
+
+
 def test_different_texts_with_one_doc_id_are_not_multiplied(spark):
     words = prose(300, 5).split()
     changed = [f"new{i}" if i % 20 == 0 else w for i, w in enumerate(words)]

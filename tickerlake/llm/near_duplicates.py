@@ -3,10 +3,10 @@
 Texts with equal shingle sets are one class from the start. Classes meet in the
 buckets of their signature bands. A class that shares too few of its shingles with all
 others together cannot be similar to any of them and takes no further part. The rest are
-compared with the bucket's most typical and its largest member, then with more and more of
-the other members, as long as those are in other components: in the end every two members
-of a bucket are compared, joined or known to be too far apart. Pairs are confirmed on their
-full shingle sets.
+compared with the bucket's most typical and its largest member. Members still in different
+components then meet where they differ from the typical one in the same way, since only
+that can make them similar: in the end every two members of a bucket are compared, joined
+or known to be too far apart. Pairs are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.words import mix, slices, split_words, windows
@@ -26,8 +26,8 @@ BANDS, ROWS = 32, 4
 _CHUNK = 40_000
 #: Document ids that are broadcast, at most (some 100 MB a task's process).
 BROADCAST_IDS = 4_000_000
-#: Centres that the largest bucket has in the first round after its ends, and their growth from round to round.
-CENTRES, GROWTH = 8, 32
+#: Centres that the largest family has in the first round after its ends, and their growth from round to round.
+CENTRES, GROWTH = 16, 256
 
 
 def super_minhash(elements: np.ndarray, owner: np.ndarray, n: int, size: int = BANDS * ROWS) -> np.ndarray:
@@ -106,13 +106,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     state = None
     while True:
-        both = links.union(links.select("b", "a"))
+        # Dealt by ``a`` once, the rows are neither shuffled again for the minimum nor for the join or the distinct pairs.
+        both = links.union(links.select("b", "a")).repartition("a")
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        large = (both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+                 .repartition("a").distinct())
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a")
+        small = large.join(low.hint("merge"), "a")
         links = materialize(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                            .union(small.select("a", F.col("m").alias("b"))).where("a != b").distinct())
+                            .union(small.select("a", F.col("m").alias("b"))).where("a != b").repartition("a").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -145,40 +147,76 @@ def _may_be_similar(a: str, b: str, similarity: int) -> Column:
     return (100 + similarity) * F.least(f"{a}.common", f"{b}.common") >= similarity * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _join_rest(buckets: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """``groups`` (node, component) after all members of a bucket in different components are compared.
+def _differences(families: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Per row (head, node) of ``families``: ``traits``, the shingles that only one of the two texts has.
 
-    ``buckets`` has a row (node, size, band) per member. Each round takes a growing share of
-    all nodes as centres, in an order given by their hash, and compares them with the members that no earlier
-    round had as centres. Links join components, so that later rounds have fewer pairs left, and fewer
-    shingles that a node has in common with other components.
+    Two sets are similar when ``(100 + similarity) * d <= (100 - similarity) * (sum of their sizes)``, d being
+    the number of shingles that only one has. ``excess`` is the node's part of it, and a node is similar to
+    its head up to an excess of ``reach``.
     """
-    largest = buckets.groupBy("band").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    of = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+    traits = F.concat(F.array_except("node_set", "head_set"), F.array_except("head_set", "node_set"))
+    return (families.join(of("node"), "node").join(of("head"), "head").withColumn("traits", traits)
+            .select("head", "node", "traits", ((100 - similarity) * F.size("head_set")).alias("reach"),
+                    ((100 + similarity) * F.size("traits") - (100 - similarity) * F.size("node_set")).alias("excess")))
+
+
+def _candidates(members: DataFrame, share: float, similarity: int) -> DataFrame:
+    """Pairs (a, b) of a family's ``members`` in different components that may be similar, one of them with a rank below ``share``.
+
+    What two members have in common against their head brings them closer: they are similar when they share
+    at least ``(a.excess + b.excess) / (2 * (100 + similarity))`` traits. Two members similar to the head are
+    joined already, so ``a``, the one with the larger excess, is not, and at least one trait must be shared.
+    Traits are taken from rare to frequent; the first that a similar pair shares has enough of both members'
+    traits from there on (``left``), so the frequent ones at the end need no look.
+    """
+    found = members.withColumn("trait", F.explode("traits")).drop("traits").repartition("head", "trait")
+    across = (found.groupBy("head", "trait").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"))
+              .where("c < d").select("head", "trait", "n"))
+    rare_last = Window.partitionBy("head", "node").orderBy(F.desc("n"), F.desc("trait"))
+    weight = 2 * (100 + similarity)
+    shared = found.join(across.hint("merge"), ["head", "trait"]).withColumn("left", weight * F.row_number().over(rare_last))
+    # The other's excess is above ``reach`` for the smaller one, and at least that of one trait for the larger one.
+    smaller = F.col("left") >= F.col("excess") + F.greatest("excess", F.col("reach") + 1)
+    larger = (F.col("excess") > F.col("reach")) & (F.col("left") >= F.col("excess") - F.col("reach") + 2 * similarity)
+    shared = materialize(shared.withColumns({"smaller": smaller, "larger": larger}).where("smaller OR larger").drop("n", "reach"))
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.where("larger").alias("a"), b.where("smaller").alias("b")
+        same = (F.col("a.head") == F.col("b.head")) & (F.col("a.trait") == F.col("b.trait")) & (F.col("a.component") != F.col("b.component"))
+        once = F.struct("a.excess", "a.node") > F.struct("b.excess", "b.node")
+        enough = F.least("a.left", "b.left") >= F.col("a.excess") + F.col("b.excess")
+        return a.join(b, same & once & enough).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+    chosen, others = shared.where(F.col("rank") < share), shared.where(F.col("rank") >= share)
+    return met(chosen, shared).union(met(others, chosen)).distinct()
+
+
+def _join_rest(families: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """``groups`` (node, component) after all members of a family in different components are compared.
+
+    ``families`` has a row (head, node) per member, which was compared with its head before. Each round takes a
+    growing share of all nodes as centres, in an order given by their hash, and compares them with the members
+    that no earlier round had as centres. Links join components, so that later rounds have fewer pairs left.
+    """
+    largest = families.groupBy("head").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    if not largest:
+        return groups
     rank = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
-    done, share = 0.0, min(1.0, CENTRES / largest) if largest else 1.0
-    while largest:
-        members = buckets.join(groups, "node").withColumn("rank", rank).where(F.col("rank") >= done)
-        mixed = members.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("band")
-        members = materialize(members.join(mixed, "band"))
-        common = _common(members.select("node", "size", "component").distinct(), sets, similarity)
-        members = materialize(members.join(common, ["node", "size"]))
-        if members.isEmpty():
-            break
-        buckets = members.select("node", "size", "band")
-        a, b = members.where(F.col("rank") < share).alias("a"), members.alias("b")
-        apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-        # A pair of centres meets once.
-        once = (F.col("b.rank") >= share) | (F.col("a.node") < F.col("b.node"))
-        pairs = a.join(b, apart & once & _may_be_similar("a", "b", similarity)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-        links = _similar(pairs, sets, similarity)
-        of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
-        moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
-        groups = materialize(groups.join(moved.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
-                             .select("node", F.coalesce("into", "component").alias("component")))
+    differences = materialize(_differences(families, sets, similarity).withColumn("rank", rank))
+    done, share = 0.0, min(1.0, CENTRES / largest)
+    while True:
+        members = differences.where(F.col("rank") >= done).join(groups, "node")
+        mixed = members.groupBy("head").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("head")
+        links = materialize(_similar(_candidates(members.join(mixed, "head"), share, similarity), sets, similarity))
+        if not links.isEmpty():
+            of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
+            moved = connected_components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
+            groups = materialize(groups.join(moved.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+                                 .select("node", F.coalesce("into", "component").alias("component")))
         if share >= 1:
-            break
+            return groups
         done, share = share, min(1.0, share * GROWTH)
-    return groups
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
@@ -211,13 +249,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     pairs = materialize(either.alias("m").where((F.col("node") != F.col("end.node")) & _may_be_similar("m", "end", similarity))
                         .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct())
     links = _similar(pairs, sets, similarity)
-    copies = (filled.join(classes.select("print_a", "print_b", "node"), ["print_a", "print_b"])
-              .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
-    groups = connected_components(links.union(copies))
+    # A doc_id with several texts joins their classes; copies take no part in the search and follow their class.
+    homes = materialize(filled.join(classes.select("print_a", "print_b", "node"), ["print_a", "print_b"])
+                        .groupBy("doc_id").agg(F.min("node").alias("node"), F.collect_set("node").alias("nodes")))
+    several = homes.where(F.size("nodes") > 1).select(F.explode("nodes").alias("a"), F.col("node").alias("b")).where("a != b")
+    groups = connected_components(links.union(several))
     # Nodes without a link yet are components of their own.
     groups = materialize(groups.union(members.join(groups, "node", "left_anti").select("node", "component").distinct()))
-    groups = _join_rest(met.where("node NOT IN (low.node, high.node)").select("node", "size", "band"), sets, groups, similarity)
-    out = signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    families = met.where("node NOT IN (low.node, high.node)").select(F.col("low.node").alias("head"), "node").distinct()
+    groups = _join_rest(families, sets, groups, similarity)
+    found = homes.select("doc_id", "node").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
+    out = signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
