@@ -1,10 +1,11 @@
 """Per-ticker activity figures: reporting month, trailing periods and latest quote.
 
-All figures of a ticker come out of conditional aggregates, so the monthly
-figures, the five trailing periods and the quote can share one scan and one
-shuffle of the bars (see :func:`capture_metrics`). Each aggregate is
+The figures of a ticker come out of conditional aggregates. Each aggregate is
 decomposable (min/max by date, sums, counts, variance buffers), so Spark
-combines partial results on the map side.
+combines partial results on the map side. A capture takes the monthly figures,
+the five trailing periods and the quote together from summaries of the bars
+between the days on which these windows start and end, and captures at several
+dates share the summaries (see :func:`capture_spans`).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import TRAILING_PERIODS, add_months, as_date, trailing_period_start
+from tickerlake.functions.dates import TRAILING_PERIODS, add_months, as_date, date_after, trailing_period_start
 from tickerlake.functions.numeric import exact_mean, exact_sum, pct_change, round2
 from tickerlake.schemas import PERIOD_FIGURES
 
@@ -245,18 +246,102 @@ def latest_quote(bars: DataFrame, as_of: dt.date) -> DataFrame:
             .select("symbol", "last_trade_date", "current_price", "current_volume"))
 
 
+def _capture_windows(as_of: dt.date, periods=TRAILING_PERIODS) -> dict[str, tuple[dt.date, dt.date]]:
+    """First and last day of everything a capture at ``as_of`` looks at: this month, the one before and the trailing periods."""
+    this_month, prev_month = _month_bounds(as_of)
+    windows = {"t": (this_month, as_of), "p": (prev_month, this_month - dt.timedelta(days=1))}
+    return windows | {p: (trailing_period_start(p, as_of), as_of) for p in periods}
+
+
+def capture_spans(bars: DataFrame, dates: list[dt.date], periods=TRAILING_PERIODS) -> DataFrame:
+    """One row per ticker with ``spans``: its bars, summarised from one day on which a capture window starts or ends to the next.
+
+    Captures at any of ``dates`` are read from it by :func:`span_metrics`, so
+    each bar is aggregated once, however many captures there are. Bars older
+    than every window share a span. The number of spans is bounded by ``dates``.
+    """
+    windows = [w for d in dates for w in _capture_windows(d, periods).values()]
+    starts = sorted({first for first, _ in windows} | {last + dt.timedelta(days=1) for _, last in windows})
+    first, last = starts[0], max(dates)
+    # Every day's span is found once and then looked up, since comparing each bar with all the starts costs more.
+    days = (bars.sparkSession.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("trade_date"))
+            .withColumn("_until", date_after(F.col("trade_date"), starts)))
+    closes = F.count("close")
+    fits = F.abs("close") < 1e15
+    exact = F.sum(F.when(fits, F.col("close")).try_cast("decimal(28,12)")).cast("decimal(36,12)")
+    spans = (bars.filter(_d() <= F.lit(last)).join(F.broadcast(days), "trade_date", "left").groupBy("symbol", "_until").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"), F.count(F.lit(1)).alias("bars"),
+        F.min_by("open", "trade_date").alias("first_open"), F.min_by("close", "trade_date").alias("first_close"),
+        F.max_by("close", "trade_date").alias("last_close"), F.max_by("volume", "trade_date").alias("last_volume"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        closes.alias("closes"), F.coalesce(F.sum("close"), F.lit(0.0)).alias("total"),
+        # NULL when a close is too large for it, see exact_mean.
+        F.when(closes == 0, F.lit(0)).when(F.bool_and(fits), exact).cast("decimal(36,12)").alias("exact_total"),
+        F.coalesce(F.var_pop("close") * closes, F.lit(0.0)).alias("squares")))
+    fields = [c for c in spans.columns if c not in ("symbol", "_until")]
+    return spans.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
+
+
+def _window_figures(spans: Column) -> Column:
+    """The raw figures of the bars in ``spans``, a window's part of :func:`capture_spans`."""
+    def total(field: str, kind: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast(kind), lambda done, s: (done + s[field]).cast(kind))
+
+    first, last, closes = F.get(spans, F.lit(0)), F.get(spans, F.size(spans) - 1), total("closes", "bigint")
+    mean = F.coalesce(F.try_divide(total("exact_total", "decimal(36,12)").cast("double"), closes.cast("double")),
+                      F.try_divide(total("total", "double"), closes.cast("double")))
+    return F.struct(
+        total("bars", "bigint").alias("n"), first["first_date"].alias("first_date"), last["last_date"].alias("last_date"),
+        first["first_open"].alias("first_open"), first["first_close"].alias("first_close"),
+        last["last_close"].alias("last_close"), last["last_volume"].alias("last_volume"),
+        F.array_max(F.transform(spans, lambda s: s["high"])).alias("high"), F.array_min(F.transform(spans, lambda s: s["low"])).alias("low"),
+        total("volume", "bigint").alias("volume"), closes.alias("closes"), mean.alias("avg"))
+
+
+def _deviation(spans: Column, figures: Column) -> Column:
+    """Sample deviation of the closes: squared distances within each span and those of the spans' own means from the window's."""
+    def distance(s: Column) -> Column:
+        return F.when(s["closes"] > 0, s["squares"] + s["closes"] * F.pow(s["total"] / s["closes"] - figures["avg"], 2)).otherwise(F.lit(0.0))
+
+    squares = F.aggregate(spans, F.lit(0.0), lambda done, s: done + distance(s))
+    return F.when(figures["closes"] > 1, F.sqrt(squares / (figures["closes"] - 1)))
+
+
+def span_metrics(spans: DataFrame, as_of: dt.date, min_days: int = 5, periods=TRAILING_PERIODS) -> DataFrame:
+    """:func:`capture_metrics` at ``as_of``, one of the dates that :func:`capture_spans` was given."""
+    windows = _capture_windows(as_date(as_of), periods)
+
+    def inside(first: dt.date, last: dt.date) -> Column:
+        return F.filter("spans", lambda s: s["first_date"].between(F.lit(first), F.lit(last)))
+
+    # Step by step, so that no step's result is computed again for each of its uses.
+    found = (spans.select("symbol", F.array(*[inside(*w) for w in windows.values()]).alias("_within"))
+             .withColumn("_figures", F.transform("_within", _window_figures))
+             .withColumn("_std", F.zip_with("_within", "_figures", _deviation)))
+    month = {"n": "n", "open": "first_open", "close": "last_close", "high": "high", "low": "low", "volume": "volume", "avg": "avg",
+             "first": "first_date", "last": "last_date", "last_volume": "last_volume"}
+    period = {"n": "n", "first": "first_close", "last": "last_close", "high": "high", "low": "low", "volume": "volume", "avg": "avg"}
+    raw = []
+    for i, name in enumerate(windows):
+        raw += [F.col("_figures")[i][field].alias(f"_{name}_{tag}") for tag, field in (month if name in ("t", "p") else period).items()]
+        raw.append(F.col("_std")[i].alias(f"_{name}_std"))
+    pick, has_month = _reporting_month_pick(min_days)
+
+    def quote(field: str) -> Column:
+        # With a reporting month, the last bar of all is in this month or the one before.
+        return F.when(F.col("_t_n") > 0, F.col(f"_t_{field}")).otherwise(F.col(f"_p_{field}"))
+
+    return (found.select("symbol", *raw).filter(has_month)
+            .select("symbol", quote("close").alias("current_price"), quote("last_volume").alias("current_volume"), *_month_figures(pick),
+                    *_periods_figures(periods)))
+
+
 def capture_metrics(bars: DataFrame, as_of: dt.date, min_days: int = 5,
                     periods=TRAILING_PERIODS) -> DataFrame:
-    """Every bar-derived figure of the capture in a single aggregate per ticker.
+    """Every bar-derived figure of the capture, the bars read once.
 
     ``bars`` should already be limited to the capture's history. Only tickers
     with a reporting month are returned; ``has_history`` is always true here.
     """
     as_of = as_date(as_of)
-    upto = bars.filter(_d() <= F.lit(as_of))
-    aggs = _reporting_month_aggs(as_of) + _periods_aggs(as_of, periods) + _quote_aggs()
-    agg = upto.groupBy("symbol").agg(*aggs)
-    pick, has_month = _reporting_month_pick(min_days)
-    return (agg.filter(has_month)
-            .select("symbol", "current_price", "current_volume", *_month_figures(pick),
-                    *_periods_figures(periods)))
+    return span_metrics(capture_spans(bars, [as_of], periods), as_of, min_days, periods)

@@ -2,8 +2,8 @@
 
 One capture reads the company master, six years of clean bars and the profile
 pulls, and produces one row per master row with 57 captured fields. The bar
-figures come from a single aggregate per ticker (reporting month, five
-trailing periods and the latest quote together), so the bars are shuffled once.
+figures (reporting month, five trailing periods and the latest quote) come
+together from one summary of each ticker's bars.
 """
 
 from __future__ import annotations
@@ -32,21 +32,26 @@ def master_with_order(spark: SparkSession, root: str) -> DataFrame:
     return tables.with_file_order(tables.read_companies(spark, root))
 
 
+def requested_spans(spark: SparkSession, root: str, dates: list[dt.date], daily: DataFrame | None = None) -> DataFrame:
+    """The bars that captures at ``dates`` read, summarised once for all of them, of the tickers the master asks for."""
+    requested = M.distinct_tickers(tables.read_companies(spark, root)).select(F.col("ticker").alias("symbol"))
+    start, _ = S.history_window(min(dates))
+    return X.capture_spans(bars(spark, root, start, max(dates), daily).join(requested, "symbol", "left_semi"), dates)
+
+
 def capture_uncleaned(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                      daily: DataFrame | None = None) -> DataFrame:
+                      daily: DataFrame | None = None, spans: DataFrame | None = None) -> DataFrame:
     """The capture before its cleaning, still carrying ``_key`` and ``_matched``.
 
     ``daily`` is an already ingested bars table covering the capture's history
     window; without it the bars are ingested from the feed under ``root``.
+    ``spans`` are the :func:`requested_spans` of dates that include ``as_of``, for which no bars are read.
     """
     as_of = as_date(as_of)
-    companies = master_with_order(spark, root)
-    requested = M.distinct_tickers(companies).select(F.col("ticker").alias("symbol"))
-    start, end = S.history_window(as_of)
-    metrics = X.capture_metrics(bars(spark, root, start, end, daily).join(requested, "symbol", "left_semi"), as_of)
+    metrics = X.span_metrics(requested_spans(spark, root, [as_of], daily) if spans is None else spans, as_of)
     profile = snapshot_profile_raw(spark, root, as_of)
     rows = S.capture_metric_rows(metrics, profile, as_of)
-    snap = S.join_snapshot(M.with_ticker_key(companies), rows)
+    snap = S.join_snapshot(M.with_ticker_key(master_with_order(spark, root)), rows)
     return snap.withColumn("snapshot_date", F.lit(as_of))
 
 

@@ -18,7 +18,7 @@ from tickerlake.operators.bars import bars_as_captured
 from tickerlake.operators.cleaning import clean_snapshot
 from tickerlake.operators.metrics import restated_months
 from tickerlake.operators.universe import latest_capture
-from tickerlake.plans.capture import capture_uncleaned
+from tickerlake.plans.capture import capture_uncleaned, requested_spans
 from tickerlake.plans.common import DEFAULT_AS_OF, bars
 from tickerlake.sources import snapshots as SN
 from tickerlake.sources import tables
@@ -81,13 +81,13 @@ def _history_root(spark: SparkSession, root: str, out: str | None) -> str:
 
 
 def store_capture(spark: SparkSession, root: str, as_of: dt.date, out: str,
-                  daily: DataFrame | None = None) -> Row:
+                  spans: DataFrame | None = None) -> Row:
     """Capture at ``as_of`` and store it as that date's partition, also when no ticker has metrics.
 
     Returns the capture's summary row (records, tickers requested, with
     metrics, failed), taken from the same capture that is stored.
     """
-    raw = capture_uncleaned(spark, root, as_of, daily).persist()
+    raw = capture_uncleaned(spark, root, as_of, spans=spans).persist()
     try:
         summary = S.capture_summary(raw).first()
         SN.write_snapshot(clean_snapshot(raw.drop("_key", "_matched")), out, as_of)
@@ -135,9 +135,9 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
 
     Each date is one idempotent partition write, so a run stopped midway is
     resumed by running again: dates already stored are not recomputed.
-    The feed is ingested once for the span every missing date reads and that
-    bars table is checkpointed, so the captures share one deduplication of
-    the raw feed instead of repeating it per date. Up to ``concurrent_dates``
+    The feed is ingested once for all missing dates, and its bars are summarised
+    between the days on which any capture's figures start or end. The captures
+    share these checkpointed summaries, so each bar is read once and not per date. Up to ``concurrent_dates``
     dates are captured at once as separate Spark jobs (each writes only its
     own partition), which overlaps their planning and fills the cluster when
     one date's job is small. Returns rows and tickers with metrics per stored date.
@@ -147,10 +147,9 @@ def snapshot_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2
     dates = month_ends_between(as_date(first), as_date(last))
     todo = [d for d in dates if d not in done]
     if todo:
-        span_start, _ = S.history_window(min(todo))
-        daily = materialize(bars(spark, root, span_start, max(todo)))
+        spans = materialize(requested_spans(spark, root, todo))
         with ThreadPoolExecutor(max_workers=max(1, int(concurrent_dates))) as pool:
-            stored = [pool.submit(store_capture, spark, root, d, out, daily) for d in todo]
+            stored = [pool.submit(store_capture, spark, root, d, out, spans) for d in todo]
             for job in stored:
                 job.result()
     # The history may hold other dates (single captures, earlier spans); the
